@@ -59,97 +59,136 @@ def _lit(x: float) -> Column:
     return F.lit(float(x))
 
 
-def with_ykj_coordinates(
-    df: DataFrame,
-    lat: str = "lat",
-    lon: str = "lon",
-    northing: str = "northing",
-    easting: str = "easting",
-) -> DataFrame:
-    """Add ``northing`` and ``easting`` (m, EPSG:2393) for WGS84 degrees ``lat``, ``lon``.
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
 
-    Each step is a named intermediate column, so the plan stays linear in
-    size; Catalyst keeps shared trigonometric terms computed once per row.
+    Written as a transform over a one-element array. Inside the body the
+    value is a variable reference, so an expression that uses a stage many
+    times stays linear in size even when the optimizer substitutes it into
+    pushed-down filters or join conditions.
     """
-    c = F.col
-    p = "_ykj_"
-    cols = list(df.columns)
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def ykj_coordinates(lat: str | Column = "lat", lon: str | Column = "lon") -> Column:
+    """Struct ``(northing, easting)`` in metres (EPSG:2393) of WGS84 degrees ``lat``, ``lon``."""
+    lat = F.col(lat) if isinstance(lat, str) else lat
+    lon = F.col(lon) if isinstance(lon, str) else lon
 
-    # 1. WGS84 geodetic -> geocentric.
     f_w = 1.0 / WGS84_INV_F
     e2_w = f_w * (2 - f_w)
-    df = df.withColumns({
-        p + "phi": F.radians(c(lat)),
-        p + "lam": F.radians(c(lon)),
-    }).withColumns({
-        p + "sphi": F.sin(c(p + "phi")),
-        p + "cphi": F.cos(c(p + "phi")),
-        p + "slam": F.sin(c(p + "lam")),
-        p + "clam": F.cos(c(p + "lam")),
-    }).withColumn(
-        p + "nu", _lit(WGS84_A) / F.sqrt(_lit(1.0) - _lit(e2_w) * c(p + "sphi") * c(p + "sphi"))
-    )
-
-    # 2. Inverse Helmert: remove translation and scale, then rotate back (transpose).
     tx, ty, tz = HELMERT_T
     rx, ry, rz = (r * _ARCSEC for r in HELMERT_R_ARCSEC)
     m = 1.0 + HELMERT_SCALE_PPM * 1e-6
-    df = df.withColumns({
-        p + "dx": (c(p + "nu") * c(p + "cphi") * c(p + "clam") - _lit(tx)) / _lit(m),
-        p + "dy": (c(p + "nu") * c(p + "cphi") * c(p + "slam") - _lit(ty)) / _lit(m),
-        p + "dz": (c(p + "nu") * _lit(1 - e2_w) * c(p + "sphi") - _lit(tz)) / _lit(m),
-    }).withColumns({
-        p + "x": c(p + "dx") + _lit(rz) * c(p + "dy") - _lit(ry) * c(p + "dz"),
-        p + "y": _lit(-rz) * c(p + "dx") + c(p + "dy") + _lit(rx) * c(p + "dz"),
-        p + "z": _lit(ry) * c(p + "dx") - _lit(rx) * c(p + "dy") + c(p + "dz"),
-    })
-
-    # 3. Geocentric -> geodetic on International 1924 (Bowring 1976).
     f_i = 1.0 / INTL_INV_F
     a_i = INTL_A
     b_i = a_i * (1 - f_i)
     e2_i = f_i * (2 - f_i)
     ep2_i = e2_i / (1 - e2_i)
-    df = df.withColumn(
-        p + "p", F.sqrt(c(p + "x") * c(p + "x") + c(p + "y") * c(p + "y"))
-    ).withColumn(
-        p + "theta", F.atan2(c(p + "z") * _lit(a_i), c(p + "p") * _lit(b_i))
-    ).withColumns({
-        p + "st": F.sin(c(p + "theta")),
-        p + "ct": F.cos(c(p + "theta")),
-    }).withColumns({
-        p + "phik": F.atan2(
-            c(p + "z") + _lit(ep2_i * b_i) * c(p + "st") * c(p + "st") * c(p + "st"),
-            c(p + "p") - _lit(e2_i * a_i) * c(p + "ct") * c(p + "ct") * c(p + "ct"),
-        ),
-        p + "lamk": F.atan2(c(p + "y"), c(p + "x")),
-    })
-
-    # 4. Transverse Mercator (Krueger series).
     n = f_i / (2 - f_i)
     e_i = math.sqrt(e2_i)
     big_a = a_i / (1 + n) * (1 + n**2 / 4 + n**4 / 64 + n**6 / 256)
     alpha = _krueger_alpha(n)
-    df = df.withColumns({
-        p + "s": F.sin(c(p + "phik")),
-        p + "dlam": c(p + "lamk") - _lit(math.radians(YKJ_LON0)),
-    }).withColumn(
-        # Tangent of the conformal latitude.
-        p + "t", F.sinh(F.atanh(c(p + "s")) - _lit(e_i) * F.atanh(_lit(e_i) * c(p + "s")))
-    ).withColumns({
-        p + "xip": F.atan2(c(p + "t"), F.cos(c(p + "dlam"))),
-        p + "etap": F.atanh(F.sin(c(p + "dlam")) / F.sqrt(_lit(1.0) + c(p + "t") * c(p + "t"))),
-    })
-    xi = c(p + "xip")
-    eta = c(p + "etap")
-    for j, a_j in enumerate(alpha, start=1):
-        xi = xi + _lit(a_j) * F.sin(_lit(2 * j) * c(p + "xip")) * F.cosh(_lit(2 * j) * c(p + "etap"))
-        eta = eta + _lit(a_j) * F.cos(_lit(2 * j) * c(p + "xip")) * F.sinh(_lit(2 * j) * c(p + "etap"))
-    df = df.withColumns({
-        northing: _lit(YKJ_K0 * big_a) * xi + _lit(YKJ_FALSE_NORTHING),
-        easting: _lit(YKJ_K0 * big_a) * eta + _lit(YKJ_FALSE_EASTING),
-    })
-    return df.select(*cols, northing, easting)
+
+    def transverse_mercator(t: Column) -> Column:
+        # 4. Transverse Mercator (Krueger series) from conformal latitude terms.
+        xi, eta = t["xip"], t["etap"]
+        for j, a_j in enumerate(alpha, start=1):
+            xi = xi + _lit(a_j) * F.sin(_lit(2 * j) * t["xip"]) * F.cosh(_lit(2 * j) * t["etap"])
+            eta = eta + _lit(a_j) * F.cos(_lit(2 * j) * t["xip"]) * F.sinh(_lit(2 * j) * t["etap"])
+        return F.struct(
+            (_lit(YKJ_K0 * big_a) * xi + _lit(YKJ_FALSE_NORTHING)).alias("northing"),
+            (_lit(YKJ_K0 * big_a) * eta + _lit(YKJ_FALSE_EASTING)).alias("easting"),
+        )
+
+    def conformal(g: Column) -> Column:
+        s = F.sin(g["phi"])
+        dlam = g["lam"] - _lit(math.radians(YKJ_LON0))
+        return let(
+            F.struct(
+                # Tangent of the conformal latitude.
+                F.sinh(F.atanh(s) - _lit(e_i) * F.atanh(_lit(e_i) * s)).alias("t"),
+                dlam.alias("dlam"),
+            ),
+            lambda c: let(
+                F.struct(
+                    F.atan2(c["t"], F.cos(c["dlam"])).alias("xip"),
+                    F.atanh(F.sin(c["dlam"]) / F.sqrt(_lit(1.0) + c["t"] * c["t"])).alias("etap"),
+                ),
+                transverse_mercator,
+            ),
+        )
+
+    def geodetic_kkj(x: Column) -> Column:
+        # 3. Geocentric -> geodetic on International 1924 (Bowring 1976).
+        p = F.sqrt(x["x"] * x["x"] + x["y"] * x["y"])
+        return let(
+            F.struct(p.alias("p"), F.atan2(x["z"] * _lit(a_i), p * _lit(b_i)).alias("theta")),
+            lambda q: let(
+                F.struct(
+                    F.atan2(
+                        x["z"] + _lit(ep2_i * b_i) * F.pow(F.sin(q["theta"]), 3),
+                        q["p"] - _lit(e2_i * a_i) * F.pow(F.cos(q["theta"]), 3),
+                    ).alias("phi"),
+                    F.atan2(x["y"], x["x"]).alias("lam"),
+                ),
+                conformal,
+            ),
+        )
+
+    def helmert(w: Column) -> Column:
+        # 2. Inverse Helmert: remove translation and scale, then rotate back (transpose).
+        return let(
+            F.struct(
+                ((w["x"] - _lit(tx)) / _lit(m)).alias("dx"),
+                ((w["y"] - _lit(ty)) / _lit(m)).alias("dy"),
+                ((w["z"] - _lit(tz)) / _lit(m)).alias("dz"),
+            ),
+            lambda d: let(
+                F.struct(
+                    (d["dx"] + _lit(rz) * d["dy"] - _lit(ry) * d["dz"]).alias("x"),
+                    (_lit(-rz) * d["dx"] + d["dy"] + _lit(rx) * d["dz"]).alias("y"),
+                    (_lit(ry) * d["dx"] - _lit(rx) * d["dy"] + d["dz"]).alias("z"),
+                ),
+                geodetic_kkj,
+            ),
+        )
+
+    # 1. WGS84 geodetic (height 0) -> geocentric.
+    return let(
+        F.struct(F.radians(lat).alias("phi"), F.radians(lon).alias("lam")),
+        lambda a: let(
+            F.struct(
+                F.sin(a["phi"]).alias("sphi"), F.cos(a["phi"]).alias("cphi"),
+                F.sin(a["lam"]).alias("slam"), F.cos(a["lam"]).alias("clam"),
+            ),
+            lambda b: let(
+                F.struct((_lit(WGS84_A) / F.sqrt(_lit(1.0) - _lit(e2_w) * b["sphi"] * b["sphi"])).alias("nu")),
+                lambda c: let(
+                    F.struct(
+                        (c["nu"] * b["cphi"] * b["clam"]).alias("x"),
+                        (c["nu"] * b["cphi"] * b["slam"]).alias("y"),
+                        (c["nu"] * _lit(1 - e2_w) * b["sphi"]).alias("z"),
+                    ),
+                    helmert,
+                ),
+            ),
+        ),
+    )
+
+
+def with_ykj_coordinates(
+    df: DataFrame,
+    lat: str = "lat",
+    lon: str = "lon",
+    northing: str = "northing",
+    easting: str = "easting",
+) -> DataFrame:
+    """Add ``northing`` and ``easting`` (m, EPSG:2393) for WGS84 degrees ``lat``, ``lon``."""
+    g = "_ykj"
+    return df.withColumn(g, ykj_coordinates(lat, lon)).select(
+        *df.columns, F.col(f"{g}.northing").alias(northing), F.col(f"{g}.easting").alias(easting)
+    )
 
 
 def _finite(c: Column) -> Column:
