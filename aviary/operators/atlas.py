@@ -225,6 +225,16 @@ def atlas_keys(
     )
 
 
+def materialized(dim: DataFrame) -> DataFrame:
+    """Store a derived dimension once in the session's checkpoint folder.
+
+    The key table is small but costly to derive (JSON parsing, three joins);
+    a reliable checkpoint computes it once, so the size check and the
+    broadcast read the stored rows, and a lost executor recomputes nothing.
+    """
+    return dim.checkpoint(eager=True)
+
+
 def atlas_candidates(
     observations: DataFrame,
     squares: DataFrame,
@@ -240,7 +250,7 @@ def atlas_candidates(
     observation and listing of its square; no deduplication.
     """
     keys = sized_broadcast(
-        atlas_keys(squares, square_docs, expectations, names, rule), max_broadcast_rows
+        materialized(atlas_keys(squares, square_docs, expectations, names, rule)), max_broadcast_rows
     )
     joined = observations.join(keys, on=["n", "e", "identifier"], how="inner")
     return joined.select(*schemas.ATLAS_RESULT_COLUMNS)

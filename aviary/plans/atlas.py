@@ -9,7 +9,7 @@ from aviary import schemas
 from aviary.functions.columns import at_least
 from aviary.operators import atlas as ops
 from aviary.plans.observations import atlas_input
-from aviary.session import job_dir
+from aviary.session import job_dir, shared_dir
 from aviary.sources.sinks import read_csv_one_header, sink_csv_one_header
 from aviary.sources.tables import read_input
 
@@ -23,6 +23,7 @@ def _dims(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def candidates(spark: SparkSession, data_dir: str, rule: str = "literal") -> DataFrame:
     """Atlas candidates under ``rule`` as a lazy plan (no output written)."""
+    shared_dir(spark)
     d = _dims(spark, data_dir)
     return ops.atlas_candidates(
         atlas_input(spark, data_dir), d["squares"], d["square_docs"], d["expectations"],

@@ -19,7 +19,7 @@ from aviary import schemas
 from aviary.operators import atlas as atlas_ops
 from aviary.operators import observations as obs
 from aviary.operators.dimensions import sized_broadcast
-from aviary.session import is_file, job_dir, path_exists
+from aviary.session import is_file, job_dir, path_exists, shared_dir
 from aviary.sources.tables import input_path, read_input
 
 MAX_FILES_PER_TRIGGER = 16
@@ -102,11 +102,12 @@ def stream_atlas_candidates(spark: SparkSession, data_dir: str, rule: str = "lit
     written before the first batch.
     """
     out, ckpt = _location(spark, f"atlas_candidates_{rule}", data_dir)
-    keys = sized_broadcast(atlas_ops.atlas_keys(
+    shared_dir(spark)
+    keys = sized_broadcast(atlas_ops.materialized(atlas_ops.atlas_keys(
         read_input(spark, data_dir, "squares"), read_input(spark, data_dir, "square_docs"),
         read_input(spark, data_dir, "expectations"),
         atlas_ops.name_lookup(read_input(spark, data_dir, "bird_names")), rule,
-    ))
+    )))
     observations = obs.atlas_prefilter(obs.add_grid(prepared_stream(spark, data_dir)))
     results = observations.join(keys, on=["n", "e", "identifier"], how="inner").select(
         *schemas.ATLAS_RESULT_COLUMNS
