@@ -224,3 +224,102 @@ SELECT bins.bin, r.lo + (bins.bin - 1) * (r.hi - r.lo) / 100 AS lower,
          AS count
 FROM bins, r
 """
+
+INVALID_RECORDING_DATES_SQL = """
+SELECT * FROM (
+  SELECT rec_id, date,
+    CASE WHEN date IS NULL THEN 'null'
+         WHEN NOT regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN 'format'
+         WHEN TRY_CAST(date AS DATE) IS NULL THEN 'calendar'
+    END AS reason
+  FROM recordings
+) WHERE reason IS NOT NULL
+"""
+
+DUPLICATE_IDENTIFICATIONS_SQL = """
+SELECT result_id, count(*) AS rows,
+       count(DISTINCT (species, prediction, song_start, rec_id, result_id, isseen, isheard,
+                       orig_prediction, feedback, model_version)) AS distinct_rows,
+       count(DISTINCT CASE WHEN NOT isnan(prediction) THEN prediction END) AS predictions,
+       count(DISTINCT model_version) AS model_versions
+FROM identifications GROUP BY result_id HAVING count(*) > 1
+"""
+
+# Vernacular names: header skipped, whitespace stripped, tab split, last line of an identifier wins.
+_NAMES = """
+WITH name_fields AS (
+  SELECT line_no,
+         string_split(regexp_replace(line, '^[\\s\\pZ\\x{1c}-\\x{1f}\\x{85}]+|[\\s\\pZ\\x{1c}-\\x{1f}\\x{85}]+$', '', 'g'),
+                      chr(9)) AS f
+  FROM bird_names WHERE line_no <> 1
+), name_rows AS (
+  SELECT line_no, f[1] AS scientific_name, f[2] AS identifier, f[3] AS finnish_name
+  FROM name_fields WHERE len(f) >= 3
+), names AS (
+  SELECT identifier, scientific_name, finnish_name, line_no FROM (
+    SELECT *, row_number() OVER (PARTITION BY identifier ORDER BY line_no DESC) AS k FROM name_rows
+  ) WHERE k = 1
+)
+"""
+
+NAME_LOOKUP_SQL = _NAMES + "SELECT identifier, scientific_name, finnish_name, line_no FROM names"
+
+IDENTIFIERS_WITHOUT_NAMES_SQL = _PREPARED + """
+, name_fields AS (
+  SELECT line_no,
+         string_split(regexp_replace(line, '^[\\s\\pZ\\x{1c}-\\x{1f}\\x{85}]+|[\\s\\pZ\\x{1c}-\\x{1f}\\x{85}]+$', '', 'g'),
+                      chr(9)) AS f
+  FROM bird_names WHERE line_no <> 1
+), name_rows AS (
+  SELECT line_no, f[2] AS identifier, f[3] AS finnish_name FROM name_fields WHERE len(f) >= 3
+), names AS (
+  SELECT identifier, finnish_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY identifier ORDER BY line_no DESC) AS k FROM name_rows
+  ) WHERE k = 1
+), listed_ids AS (SELECT DISTINCT identifier FROM species_list WHERE identifier IS NOT NULL)
+SELECT i.identifier, (SELECT count(*) FROM prepared p WHERE p.identifier = i.identifier) AS observations
+FROM listed_ids i
+WHERE NOT EXISTS (SELECT 1 FROM names n WHERE n.identifier = i.identifier AND n.finnish_name <> '')
+"""
+
+SPECIES_MAP_POINTS_SQL = _PREPARED + """
+, summer AS (
+  SELECT finbif_species, user_anon, lat, lon, month FROM prepared
+  WHERE finbif_species IS NOT NULL AND month IN (5, 6, 7)
+    AND lat IS NOT NULL AND NOT isnan(lat) AND lon IS NOT NULL AND NOT isnan(lon)
+    AND lat BETWEEN 59.719384 AND 70.095071 AND lon BETWEEN 19.032174 AND 31.587662
+)
+SELECT finbif_species, regexp_replace(finbif_species, '[^a-zA-Z0-9]', '_', 'g') AS slug,
+       user_anon, lat, lon, month, count(*) OVER (PARTITION BY finbif_species) AS observation_count
+FROM summer QUALIFY user_anon IS NOT NULL
+"""
+
+SPECIES_LIST_DRIFT_SQL = RECONCILE_SPECIES_SQL.replace(
+    "SELECT n.species, n.label_index, n.finbif_species, i.identifier\nFROM named n",
+    ", reconciled AS (SELECT n.species, n.label_index, n.finbif_species, i.identifier\nFROM named n",
+) + """)
+SELECT r.species,
+       CASE WHEN s.species IS NULL THEN 'unlisted' ELSE 'changed' END AS status,
+       s.finbif_species AS listed_finbif_species, s.identifier AS listed_identifier,
+       r.finbif_species AS reconciled_finbif_species, r.identifier AS reconciled_identifier
+FROM reconciled r LEFT JOIN species_list s ON r.species = s.species
+WHERE s.species IS NULL
+   OR s.finbif_species IS DISTINCT FROM r.finbif_species
+   OR s.identifier IS DISTINCT FROM r.identifier
+"""
+
+SAMPLE_HEAD_RECORDINGS_SQL = """
+SELECT * FROM recordings
+ORDER BY rec_id NULLS FIRST, user_anon NULLS FIRST, date NULLS FIRST, time NULLS FIRST, rec_type NULLS FIRST,
+         point_count_loc NULLS FIRST, lat NULLS FIRST, lon NULLS FIRST, url NULLS FIRST, real_obs NULLS FIRST,
+         len NULLS FIRST, dur NULLS FIRST
+LIMIT 100000
+"""
+
+SAMPLE_HEAD_IDENTIFICATIONS_SQL = """
+SELECT * FROM identifications
+ORDER BY result_id NULLS FIRST, species NULLS FIRST, prediction NULLS FIRST, song_start NULLS FIRST,
+         rec_id NULLS FIRST, isseen NULLS FIRST, isheard NULLS FIRST, orig_prediction NULLS FIRST,
+         feedback NULLS FIRST, model_version NULLS FIRST
+LIMIT 100000
+"""
