@@ -66,13 +66,18 @@ def density_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("prediction").alias("prediction_mean"),
         F.stddev_samp("prediction").alias("prediction_std"),
     )
+    # The clipped-cell figures are one aggregated row over a grid of bounded size.
     cells = clip_hex_cells(spark, data_dir).agg(
         F.count(F.lit(1)).alias("active_cells"),
         F.avg("count").alias("mean_cell_count"),
         F.max("count").alias("max_cell_count"),
+    ).first()
+    return rows.select(
+        "*",
+        F.lit(cells["active_cells"]).cast("long").alias("active_cells"),
+        F.lit(cells["mean_cell_count"]).cast("double").alias("mean_cell_count"),
+        F.lit(cells["max_cell_count"]).cast("long").alias("max_cell_count"),
     )
-    # Both sides are single aggregated rows; pairing them adds no work.
-    return rows.join(cells, how="cross")
 
 
 def density_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -215,3 +215,58 @@ def test_atlas_matches_per_square_loop(spark, data_root, rule):
                 continue
             want.append(tuple(o) + (name, round(preds[0]["value"], 2)) + meta)
     assert got == as_bag(want)
+
+
+def test_approximations_within_bounds(spark, data_root):
+    from aviary.plans import observations as obs_plans
+    from aviary.plans import statistics as stat_plans
+
+    data_dir = f"{data_root}/sf0.01"
+    preds = {}
+    for r in obs_plans.prepared(spark, data_dir).where("finbif_species IS NOT NULL").select(
+            "finbif_species", "prediction").collect():
+        preds.setdefault(r.finbif_species, []).append(r.prediction)
+    for r in stat_plans.approx_confidence_quantiles(spark, data_dir).collect():
+        values = sorted(preds[r.finbif_species])
+        n = len(values)
+        assert r.observations == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90)):
+            assert v in values
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert min(abs(k - q * n) for k in ranks) <= max(1, 0.01 * n)
+    users = {}
+    for r in obs_plans.clean(spark, data_dir).select("finbif_species", "user_anon").collect():
+        users.setdefault(r.finbif_species, set()).add(r.user_anon)
+    for r in stat_plans.approx_users_per_species(spark, data_dir).collect():
+        exact = len(users[r.finbif_species])
+        assert abs(r.users_estimate - exact) <= 0.05 * exact
+
+
+def test_clipped_cells_agree_with_sampled_land(spark, data_root):
+    from aviary.plans import density as density_plans
+
+    data_dir = f"{data_root}/sf0.01"
+    border = density_plans.rings(spark, data_dir)
+    grid = geo.make_grid(border)
+    rings = [[(p.x, p.y) for p in r.ring] for r in border.collect()]
+    counted = {(r.row, r.col) for r in density_plans.hex_counts(spark, data_dir).collect()}
+    kept = {(r.row, r.col) for r in density_plans.clip_hex_cells(spark, data_dir).collect()}
+    assert kept <= counted
+    border_pts = [
+        (x1 + (x2 - x1) * t / 20, y1 + (y2 - y1) * t / 20)
+        for ring in rings for (x1, y1), (x2, y2) in zip(ring, ring[1:]) for t in range(21)
+    ]
+    for row, col in counted:
+        cx = grid.min_x + col * 2 * grid.r + (1.5 * grid.r if row % 2 else 0.0)
+        cy = grid.min_y + row * grid.h
+        samples_in_hex = [
+            (cx + grid.r * a / 6, cy + grid.h / 2 * b / 6)
+            for a in range(-6, 7) for b in range(-6, 7)
+            if math.sqrt(3) * abs(grid.r * a / 6) + abs(grid.h / 2 * b / 6) <= math.sqrt(3) * grid.r
+        ]
+        on_land = any(_even_odd(x, y, rings) for x, y in samples_in_hex)
+        near_border = any(math.hypot(x - cx, y - cy) <= grid.r * 1.01 for x, y in border_pts)
+        if on_land:
+            assert (row, col) in kept
+        if (row, col) in kept:
+            assert on_land or near_border
