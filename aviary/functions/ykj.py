@@ -1,7 +1,8 @@
 """WGS84 latitude/longitude to the Finnish uniform grid (KKJ, EPSG:2393).
 
-The transformation is the standard published one, written as Spark column
-expressions so that it runs vectorised inside the scan stage:
+The transformation is the standard published one, available both as an
+Arrow-batched NumPy function (the default for tables) and as Spark column
+expressions:
 
 1. WGS84 geodetic (height 0) to geocentric X, Y, Z.
 2. The inverse of the KKJ -> WGS84 seven-parameter position-vector Helmert
@@ -177,16 +178,93 @@ def ykj_coordinates(lat: str | Column = "lat", lon: str | Column = "lon") -> Col
     )
 
 
+def ykj_numpy(lat, lon):
+    """The same transformation on NumPy arrays: (northing, easting) in metres."""
+    import numpy as np
+
+    lat = np.asarray(lat, dtype="float64")
+    lon = np.asarray(lon, dtype="float64")
+    with np.errstate(all="ignore"):
+        # 1. WGS84 geodetic (height 0) -> geocentric.
+        f_w = 1.0 / WGS84_INV_F
+        e2_w = f_w * (2 - f_w)
+        phi, lam = np.radians(lat), np.radians(lon)
+        sphi = np.sin(phi)
+        nu = WGS84_A / np.sqrt(1.0 - e2_w * sphi * sphi)
+        x_w = nu * np.cos(phi) * np.cos(lam)
+        y_w = nu * np.cos(phi) * np.sin(lam)
+        z_w = nu * (1 - e2_w) * sphi
+        # 2. Inverse Helmert: remove translation and scale, then rotate back (transpose).
+        tx, ty, tz = HELMERT_T
+        rx, ry, rz = (r * _ARCSEC for r in HELMERT_R_ARCSEC)
+        m = 1.0 + HELMERT_SCALE_PPM * 1e-6
+        dx, dy, dz = (x_w - tx) / m, (y_w - ty) / m, (z_w - tz) / m
+        x = dx + rz * dy - ry * dz
+        y = -rz * dx + dy + rx * dz
+        z = ry * dx - rx * dy + dz
+        # 3. Geocentric -> geodetic on International 1924 (Bowring 1976).
+        f_i = 1.0 / INTL_INV_F
+        a_i = INTL_A
+        b_i = a_i * (1 - f_i)
+        e2_i = f_i * (2 - f_i)
+        ep2_i = e2_i / (1 - e2_i)
+        p = np.sqrt(x * x + y * y)
+        theta = np.arctan2(z * a_i, p * b_i)
+        phi_k = np.arctan2(z + ep2_i * b_i * np.sin(theta) ** 3, p - e2_i * a_i * np.cos(theta) ** 3)
+        lam_k = np.arctan2(y, x)
+        # 4. Transverse Mercator (Krueger series).
+        n = f_i / (2 - f_i)
+        e_i = math.sqrt(e2_i)
+        big_a = a_i / (1 + n) * (1 + n**2 / 4 + n**4 / 64 + n**6 / 256)
+        s = np.sin(phi_k)
+        t = np.sinh(np.arctanh(s) - e_i * np.arctanh(e_i * s))
+        dlam = lam_k - math.radians(YKJ_LON0)
+        xi_p = np.arctan2(t, np.cos(dlam))
+        eta_p = np.arctanh(np.sin(dlam) / np.sqrt(1.0 + t * t))
+        xi, eta = xi_p.copy(), eta_p.copy()
+        for j, a_j in enumerate(_krueger_alpha(n), start=1):
+            xi += a_j * np.sin(2 * j * xi_p) * np.cosh(2 * j * eta_p)
+            eta += a_j * np.cos(2 * j * xi_p) * np.sinh(2 * j * eta_p)
+    return YKJ_K0 * big_a * xi + YKJ_FALSE_NORTHING, YKJ_K0 * big_a * eta + YKJ_FALSE_EASTING
+
+
+def _ykj_batch(lat, lon):
+    import pandas as pd
+
+    northing, easting = ykj_numpy(lat.to_numpy(dtype="float64", na_value=float("nan")),
+                                  lon.to_numpy(dtype="float64", na_value=float("nan")))
+    return pd.DataFrame({"northing": northing, "easting": easting})
+
+
+def ykj_coordinates_batched(lat: str | Column = "lat", lon: str | Column = "lon") -> Column:
+    """Struct ``(northing, easting)`` computed on Arrow batches with NumPy.
+
+    The fast path for large tables: one vectorised call per batch of rows,
+    and the optimizer treats the result as an opaque column, so filters on
+    grid squares never copy the transformation into other operators.
+    """
+    from pyspark.sql.functions import pandas_udf
+
+    udf = pandas_udf(_ykj_batch, "northing double, easting double")
+    return udf(F.col(lat) if isinstance(lat, str) else lat, F.col(lon) if isinstance(lon, str) else lon)
+
+
 def with_ykj_coordinates(
     df: DataFrame,
     lat: str = "lat",
     lon: str = "lon",
     northing: str = "northing",
     easting: str = "easting",
+    vectorized: bool = True,
 ) -> DataFrame:
-    """Add ``northing`` and ``easting`` (m, EPSG:2393) for WGS84 degrees ``lat``, ``lon``."""
+    """Add ``northing`` and ``easting`` (m, EPSG:2393) for WGS84 degrees ``lat``, ``lon``.
+
+    ``vectorized`` uses the Arrow-batched NumPy version; otherwise the
+    transformation is built from Spark expressions.
+    """
     g = "_ykj"
-    return df.withColumn(g, ykj_coordinates(lat, lon)).select(
+    coords = ykj_coordinates_batched(lat, lon) if vectorized else ykj_coordinates(lat, lon)
+    return df.withColumn(g, coords).select(
         *df.columns, F.col(f"{g}.northing").alias(northing), F.col(f"{g}.easting").alias(easting)
     )
 

@@ -270,3 +270,16 @@ def test_clipped_cells_agree_with_sampled_land(spark, data_root):
             assert (row, col) in kept
         if (row, col) in kept:
             assert on_land or near_border
+
+
+def test_projection_implementations_agree(spark, data_root):
+    from aviary.functions.ykj import with_ykj_coordinates
+    from aviary.plans import observations as obs_plans
+
+    rows = obs_plans.prepared(spark, f"{data_root}/sf0.01").where(
+        "lat IS NOT NULL AND NOT isnan(lat) AND lon IS NOT NULL AND NOT isnan(lon)").select("lat", "lon")
+    fast = with_ykj_coordinates(rows, vectorized=True).collect()
+    exact = with_ykj_coordinates(rows, vectorized=False).collect()
+    assert len(fast) == len(exact) > 0
+    for a, b in zip(sorted(fast), sorted(exact)):
+        assert abs(a.northing - b.northing) < 1e-3 and abs(a.easting - b.easting) < 1e-3
