@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from aviary import schemas
 from aviary.functions.columns import at_least, round_expectation, square_file_name, square_from_file_name, square_key
-from aviary.operators.dimensions import join_dimension, sized_broadcast
+from aviary.operators.dimensions import join_dimension, materialized, sized_broadcast
 from aviary.settings import (
     ATLAS_CLASSES_A_TO_D,
     ATLAS_MIN_EXPECTATION,
@@ -225,16 +225,6 @@ def atlas_keys(
     )
 
 
-def materialized(dim: DataFrame) -> DataFrame:
-    """Store a derived dimension once in the session's checkpoint folder.
-
-    The key table is small but costly to derive (JSON parsing, three joins);
-    a reliable checkpoint computes it once, so the size check and the
-    broadcast read the stored rows, and a lost executor recomputes nothing.
-    """
-    return dim.checkpoint(eager=True)
-
-
 def atlas_candidates(
     observations: DataFrame,
     squares: DataFrame,

@@ -34,3 +34,14 @@ def join_dimension(
 ) -> DataFrame:
     """Join a fact table with a dimension, broadcasting the dimension when it is small."""
     return fact.join(sized_broadcast(dim, max_rows), on=on, how=how)
+
+
+def materialized(dim: DataFrame) -> DataFrame:
+    """Store a small derived table once in the session's checkpoint folder.
+
+    For tables that are cheap to keep but costly to derive (JSON parsing,
+    several joins, or an aggregate over the whole fact table): a reliable
+    checkpoint computes them once, later size checks, broadcasts and
+    joins read the stored rows, and a lost executor recomputes nothing.
+    """
+    return dim.checkpoint(eager=True)

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aviary.operators.dimensions import sized_broadcast
+from aviary.operators.dimensions import materialized, sized_broadcast
 from aviary.settings import DENSITY_COUNTRY, HEX_SIZE_DEGREES
 
 SQRT3 = math.sqrt(3.0)
@@ -228,6 +228,7 @@ def clip_cells(cells: DataFrame, rings: DataFrame, grid: HexGrid) -> DataFrame:
     edges). Border edges reach only the cells their bounding box covers,
     found arithmetically and joined by (row, col).
     """
+    cells = materialized(cells)
     keys = cells.select("row", "col")
     cx, cy = _centre(grid, F.col("row"), F.col("col"))
     verts = keys.select("row", "col", F.explode(_vertices(grid, cx, cy)).alias("v")).select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aviary.operators import geo, stats
 from aviary.plans.observations import clean
+from aviary.session import shared_dir
 from aviary.settings import DENSITY_COUNTRY, HEX_SIZE_DEGREES
 from aviary.sources.tables import read_input
 
@@ -43,6 +44,7 @@ def species_hex_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clip_hex_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)
     border = rings(spark, data_dir)
     grid = geo.make_grid(border)
     counts = geo.hex_counts(_points(spark, data_dir).select("x", "y"), grid)
@@ -86,6 +88,7 @@ def density_report(spark: SparkSession, data_dir: str) -> DataFrame:
     section 'cell' rows carry a clipped cell and its hexagon; 'species' and
     'user' rows the top-10 lists; the 'summary' row the formatted text.
     """
+    shared_dir(spark)
     border = rings(spark, data_dir)
     grid = geo.make_grid(border)
     cells = geo.clip_cells(geo.hex_counts(_points(spark, data_dir).select("x", "y"), grid), border, grid)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from aviary import schemas
 from aviary.operators import atlas as atlas_ops
 from aviary.operators import observations as obs
-from aviary.operators.dimensions import sized_broadcast
+from aviary.operators.dimensions import materialized, sized_broadcast
 from aviary.session import is_file, job_dir, path_exists, shared_dir
 from aviary.sources.tables import input_path, read_input
 
@@ -103,7 +103,7 @@ def stream_atlas_candidates(spark: SparkSession, data_dir: str, rule: str = "lit
     """
     out, ckpt = _location(spark, f"atlas_candidates_{rule}", data_dir)
     shared_dir(spark)
-    keys = sized_broadcast(atlas_ops.materialized(atlas_ops.atlas_keys(
+    keys = sized_broadcast(materialized(atlas_ops.atlas_keys(
         read_input(spark, data_dir, "squares"), read_input(spark, data_dir, "square_docs"),
         read_input(spark, data_dir, "expectations"),
         atlas_ops.name_lookup(read_input(spark, data_dir, "bird_names")), rule,
