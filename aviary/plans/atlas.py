@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aviary import schemas
 from aviary.functions.columns import at_least
 from aviary.operators import atlas as ops
+from aviary.operators.dimensions import materialized, sized_broadcast
 from aviary.plans.observations import atlas_input
 from aviary.session import job_dir, shared_dir
 from aviary.sources.sinks import read_csv_one_header, sink_csv_one_header
@@ -93,6 +94,12 @@ def limit_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.limit_squares(d["squares"], d["square_docs"])
 
 
+def _bounded(dim: DataFrame) -> DataFrame:
+    """A derived atlas dimension (bounded by squares x species), stored once and broadcast if small."""
+    shared_dir(dim.sparkSession)
+    return sized_broadcast(materialized(dim))
+
+
 def _observation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Atlas-grade observations pre-aggregated per (n, e, identifier): rows and best prediction.
 
@@ -112,7 +119,7 @@ def atlas_new_species_per_square(spark: SparkSession, data_dir: str) -> DataFram
         "literal", distinct_squares=True,
     )
     counts = _observation_counts(spark, data_dir).where(F.col("identifier").isNotNull())
-    return counts.join(keys, on=["n", "e", "identifier"], how="inner").select(
+    return counts.join(_bounded(keys), on=["n", "e", "identifier"], how="inner").select(
         "n", "e", "identifier", "finnish_name", "atlas_prediction",
         F.col("rows").alias("observations"), "max_prediction",
     )
@@ -125,7 +132,7 @@ def candidates_per_association_area(spark: SparkSession, data_dir: str) -> DataF
         d["squares"], d["square_docs"], d["expectations"], ops.name_lookup(d["bird_names"]), "literal"
     )
     counts = _observation_counts(spark, data_dir).where(F.col("identifier").isNotNull())
-    joined = counts.join(keys, on=["n", "e", "identifier"], how="inner")
+    joined = counts.join(_bounded(keys), on=["n", "e", "identifier"], how="inner")
     return joined.groupBy("bird_association_area").agg(
         F.count_distinct("n", "e").alias("squares"),
         F.sum("rows").cast("long").alias("candidates"),
@@ -149,8 +156,8 @@ def square_filter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = (
         _observation_counts(spark, data_dir)
         .join(squares, on=["n", "e"], how="left_semi")
-        .join(recorded, on=["n", "e", "identifier"], how="left")
-        .join(keys, on=["n", "e", "identifier"], how="left")
+        .join(_bounded(recorded), on=["n", "e", "identifier"], how="left")
+        .join(_bounded(keys), on=["n", "e", "identifier"], how="left")
     )
     kept = F.col("identifier").isNotNull() & F.col("recorded").isNull()
     per_square = counts.groupBy("n", "e").agg(

@@ -283,3 +283,34 @@ def test_projection_implementations_agree(spark, data_root):
     assert len(fast) == len(exact) > 0
     for a, b in zip(sorted(fast), sorted(exact)):
         assert abs(a.northing - b.northing) < 1e-3 and abs(a.easting - b.easting) < 1e-3
+
+
+def test_atlas_summaries_agree_with_candidates(spark, data_root):
+    from collections import Counter, defaultdict
+
+    data_dir = f"{data_root}/sf0.01"
+    rows = atlas_plans.candidates(spark, data_dir, "literal").collect()
+    listings = Counter((r.ykj_n, r.ykj_e) for r in read_input(spark, data_dir, "squares").collect())
+
+    per_key = defaultdict(list)
+    for r in rows:
+        per_key[(r.n, r.e, r.identifier)].append(r)
+    want_new = []
+    for (n, e, ident), rs in per_key.items():
+        k = listings[(n, e)]
+        assert len(rs) % k == 0
+        want_new.append((n, e, ident, rs[0].finnish_name, rs[0].atlas_prediction, len(rs) // k,
+                         max(x.prediction for x in rs)))
+    got_new = atlas_plans.atlas_new_species_per_square(spark, data_dir).collect()
+    assert as_bag(got_new) == as_bag(want_new)
+
+    areas = defaultdict(list)
+    for r in rows:
+        areas[r.bird_association_area].append(r)
+    want_areas = [(a, len({(x.n, x.e) for x in rs}), len(rs), len({x.identifier for x in rs})) for a, rs in areas.items()]
+    assert as_bag(atlas_plans.candidates_per_association_area(spark, data_dir).collect()) == as_bag(want_areas)
+
+    per_square = Counter((r.n, r.e) for r in rows)
+    for r in atlas_plans.square_filter_counts(spark, data_dir).collect():
+        assert r.candidates * listings[(r.n, r.e)] == per_square.get((r.n, r.e), 0)
+        assert r.observations >= r.after_exclusion >= r.candidates
