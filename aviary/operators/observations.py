@@ -59,6 +59,23 @@ def filter_month_set(df: DataFrame, months: tuple[int, ...] = (5, 6, 7)) -> Data
     return df.where(F.col("month").isin(*months))
 
 
+def filter_species(df: DataFrame, name: str, col: str = "finbif_species") -> DataFrame:
+    """Rows of one species (exact name)."""
+    return df.where(F.col(col) == F.lit(name))
+
+
+def filter_square(df: DataFrame, n: int, e: int) -> DataFrame:
+    """Rows of one national grid square."""
+    return df.where((F.col("n") == F.lit(n)) & (F.col("e") == F.lit(e)))
+
+
+def project_columns(df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None) -> DataFrame:
+    """Keep the listed columns (in that order) or drop the listed ones."""
+    if keep is not None:
+        df = df.select(*keep)
+    return df.drop(*(drop or []))
+
+
 def join_recordings(identifications: DataFrame, recordings: DataFrame) -> DataFrame:
     """Pair each identification with every recording of equal ``rec_id``.
 

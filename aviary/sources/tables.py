@@ -96,3 +96,30 @@ def describe_schema(df: DataFrame) -> DataFrame:
         T.StructField("data_type", T.StringType(), False),
     ])
     return spark.createDataFrame(rows, schema)
+
+
+def read_documents(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
+    """One row per stored JSON document in ``folder``: its file name and raw text.
+
+    This turns a folder of per-square files (atlas documents or
+    expectations) into the (file_name, doc) table the atlas jobs read; the
+    square key is parsed later from the file name.
+    """
+    raw = spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True)
+    return raw.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("doc"))
+
+
+def read_name_file(spark: SparkSession, path: str) -> DataFrame:
+    """The vernacular name file as (line_no, line), line numbers from 1.
+
+    The file is a small dimension, read whole and split into lines, so line
+    numbers follow the file's order; the empty piece after a final newline
+    is not a line. A missing file fails the run.
+    """
+    parts = F.split("value", "\n")
+    text = spark.read.text(path, wholetext=True)
+    lines = text.select(F.posexplode(parts).alias("pos", "line"), F.size(parts).alias("n"))
+    return (
+        lines.where(~((F.col("pos") == F.col("n") - 1) & (F.col("line") == "")))
+        .select((F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    )

@@ -314,3 +314,27 @@ def test_atlas_summaries_agree_with_candidates(spark, data_root):
     for r in atlas_plans.square_filter_counts(spark, data_dir).collect():
         assert r.candidates * listings[(r.n, r.e)] == per_square.get((r.n, r.e), 0)
         assert r.observations >= r.after_exclusion >= r.candidates
+
+
+def test_raw_file_readers(spark, tmp_path):
+    from aviary.sources.tables import read_documents, read_name_file
+
+    docs = tmp_path / "docs"
+    docs.mkdir()
+    (docs / "667_338.json").write_text('{"name": "Ääni", "data": []}', encoding="utf-8")
+    (docs / "668_339.json").write_text('{\n "name": "B",\n "data": [{"speciesId": "MX.1"}]\n}', encoding="utf-8")
+    (docs / "notes.txt").write_text("not a document", encoding="utf-8")
+    got = {r.file_name: r.doc for r in read_documents(spark, str(docs)).collect()}
+    assert set(got) == {"667_338.json", "668_339.json"}
+    assert json.loads(got["667_338.json"])["name"] == "Ääni"
+    meta = {(r.n, r.e): r.species_listed for r in atlas.square_metadata(read_documents(spark, str(docs))).collect()}
+    assert meta == {(667, 338): 0, (668, 339): 1}
+
+    names = tmp_path / "names.tsv"
+    names.write_text("scientific_name\tidentifier\tfinnish_name\n\nA a\tMX.1\tpeippo\r\nB b\tMX.2\n", encoding="utf-8")
+    lines = read_name_file(spark, str(names)).orderBy("line_no").collect()
+    assert [(r.line_no, r.line) for r in lines][:3] == [
+        (1, "scientific_name\tidentifier\tfinnish_name"), (2, ""), (3, "A a\tMX.1\tpeippo\r")]
+    assert len(lines) == 4
+    lookup = {r.identifier: r.finnish_name for r in atlas.name_lookup(read_name_file(spark, str(names))).collect()}
+    assert lookup == {"MX.1": "peippo"}
