@@ -11,7 +11,7 @@ from aviary.operators.atlas import name_lookup
 from aviary.operators.dimensions import join_dimension
 from aviary.plans.observations import clean, gridded, prepared
 from aviary.session import job_dir
-from aviary.sources.sinks import sink_csv, sink_per_key
+from aviary.sources.sinks import read_csv_output, sink_csv, sink_per_key
 from aviary.sources.tables import read_input
 from aviary.settings import ATLAS_MIN_CONFIDENCE, SUMMER_MONTHS
 
@@ -21,7 +21,7 @@ def clean_species_counts(spark: SparkSession, data_dir: str, out_dir: str | None
     counts = stats.species_counts(clean(spark, data_dir)).orderBy(F.col("count").desc())
     path = out_dir or job_dir(spark, "species_counts")
     sink_csv(counts, path, sep=",")
-    return spark.read.schema("finbif_species string, count bigint").option("header", True).csv(path)
+    return read_csv_output(spark, path, "finbif_species string, count bigint")
 
 
 def confidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aviary import schemas
 from aviary.operators import taxonomy as ops
 from aviary.session import job_dir
-from aviary.sources.sinks import sink_csv
+from aviary.sources.sinks import read_csv_output, sink_csv
 from aviary.sources.tables import read_input, scan_delimited
 
 
@@ -22,7 +22,7 @@ def reconcile_species(spark: SparkSession, data_dir: str, out_dir: str | None =
     path = out_dir or job_dir(spark, "reconciled_species")
     sink_csv(reconciled(spark, data_dir), path, sep=";")
     schema = "species string, label_index int, finbif_species string, identifier string"
-    return spark.read.schema(schema).option("header", True).option("sep", ";").csv(path)
+    return read_csv_output(spark, path, schema, sep=";")
 
 
 def species_list_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,11 +46,26 @@ def sink_csv_one_header(df: DataFrame, path: str, sep: str = ";", mode: str = "o
     return path
 
 
+# Written output marks null as an unquoted empty field and the empty string as "".
+# Reading with a null marker that never occurs in text keeps the two apart: the
+# parser reports an unquoted empty field as this marker (read as null) and a
+# quoted empty field as the empty string.
+_READ_NULL_MARKER = "\u0000"
+
+
+def read_csv_output(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",") -> DataFrame:
+    """Read a delimited output with a header, written by :func:`sink_csv`, keeping '' apart from null."""
+    return (
+        spark.read.option("header", True).option("sep", sep).option("escape", '"')
+        .option("nullValue", _READ_NULL_MARKER).schema(schema).csv(path)
+    )
+
+
 def read_csv_one_header(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";") -> DataFrame:
     """Read a file written by :func:`sink_csv_one_header` with a declared schema."""
     raw = (
         spark.read.option("header", False).option("sep", sep).option("escape", '"')
-        .schema(schema).csv(path)
+        .option("nullValue", _READ_NULL_MARKER).schema(schema).csv(path)
     )
     return raw.where(~F.col("_metadata.file_name").startswith(HEADER_PART_PREFIX)).select(*schema.fieldNames())
 

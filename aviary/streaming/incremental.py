@@ -121,4 +121,7 @@ def stream_atlas_candidates(spark: SparkSession, data_dir: str, rule: str = "lit
         .trigger(availableNow=True).start(out)
     )
     _run(query)
-    return spark.read.schema(schemas.ATLAS_RESULTS).option("sep", ";").csv(out)
+    return (
+        spark.read.schema(schemas.ATLAS_RESULTS).option("sep", ";").option("escape", '"')
+        .option("nullValue", "\u0000").csv(out)
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import math
 import random
 
@@ -338,3 +339,30 @@ def test_raw_file_readers(spark, tmp_path):
     assert len(lines) == 4
     lookup = {r.identifier: r.finnish_name for r in atlas.name_lookup(read_name_file(spark, str(names))).collect()}
     assert lookup == {"MX.1": "peippo"}
+
+
+def test_csv_binding_and_single_header_round_trip(spark, tmp_path):
+    from aviary.sources.sinks import read_csv_one_header, sink_csv_one_header
+    from aviary.sources.tables import scan_csv
+
+    raw = tmp_path / "species.csv"
+    # Columns in another order than the declared schema, plus one extra column.
+    raw.write_text(
+        'identifier,extra,species,count,finbif_species,breedingtime\n'
+        'MX.1,x,"Parus major",5,"Parus major",early\n'
+        'MX.2,y,"Dog, barking",7,,\n',
+        encoding="utf-8",
+    )
+    got = scan_csv(spark, str(raw), schemas.SPECIES_LIST).collect()
+    assert [tuple(r) for r in got] == [
+        ("Parus major", 5, "early", "Parus major", "MX.1"), ("Dog, barking", 7, None, None, "MX.2")]
+
+    rows = [("a;b", 1.5, None), ('say "hi"', None, True), ("", 2.0, False)]
+    df = spark.createDataFrame(rows, "s string, x double, b boolean").repartition(3)
+    out = str(tmp_path / "out")
+    sink_csv_one_header(df, out, sep=";")
+    parts = sorted(p for p in os.listdir(out) if p.startswith("part-"))
+    text = "".join(open(os.path.join(out, p), encoding="utf-8").read() for p in parts)
+    assert text.splitlines()[0] == "s;x;b" and text.count("s;x;b") == 1
+    back = read_csv_one_header(spark, out, df.schema, sep=";").collect()
+    assert as_bag(back) == as_bag(rows)
