@@ -323,3 +323,47 @@ ORDER BY result_id NULLS FIRST, species NULLS FIRST, prediction NULLS FIRST, son
          feedback NULLS FIRST, model_version NULLS FIRST
 LIMIT 100000
 """
+
+# Stored documents with their square keys; only canonical '{n}_{e}.json' names count.
+_KEYED_DOCS = """
+WITH parsed AS (
+  SELECT TRY_CAST(regexp_extract(file_name, '^(-?[0-9]+)_(-?[0-9]+)\\.json$', 1) AS INTEGER) AS n,
+         TRY_CAST(regexp_extract(file_name, '^(-?[0-9]+)_(-?[0-9]+)\\.json$', 2) AS INTEGER) AS e,
+         file_name, doc
+  FROM square_docs
+), keyed AS (
+  SELECT n, e, doc FROM parsed
+  WHERE n IS NOT NULL AND e IS NOT NULL
+    AND file_name = CAST(n AS VARCHAR) || '_' || CAST(e AS VARCHAR) || '.json'
+), entries AS (
+  SELECT n, e, unnest(json_extract(doc, '$.data[*]')) AS entry FROM keyed
+)
+"""
+
+SQUARE_METADATA_SQL = _KEYED_DOCS + """
+SELECT n, e, json_extract_string(doc, '$.name') AS name,
+       json_extract_string(doc, '$.activityCategory.value') AS activity_category,
+       json_extract_string(doc, '$.birdAssociationArea.value') AS bird_association_area,
+       CAST(coalesce(json_array_length(doc, '$.data'), 0) AS INTEGER) AS species_listed
+FROM keyed
+"""
+
+SQUARE_SPECIES_SQL = _KEYED_DOCS + """
+SELECT n, e, json_extract_string(entry, '$.speciesId') AS species_id,
+       CASE WHEN json_type(entry, '$.atlasClass') = 'VARCHAR'
+            THEN json_extract_string(entry, '$.atlasClass') END AS atlas_class,
+       CASE WHEN json_type(entry, '$.atlasClass') = 'VARCHAR' THEN 'string'
+            WHEN json_type(entry, '$.atlasClass') = 'OBJECT' THEN 'object'
+            WHEN json_type(entry, '$.atlasClass') IS NULL OR json_type(entry, '$.atlasClass') = 'NULL' THEN 'null'
+            ELSE 'other' END AS class_kind
+FROM entries
+"""
+
+RECORDED_SPECIES_SQL = _KEYED_DOCS + """
+SELECT DISTINCT n, e, json_extract_string(entry, '$.speciesId') AS species_id
+FROM entries
+WHERE json_extract_string(entry, '$.speciesId') IS NOT NULL
+  AND NOT (json_type(entry, '$.atlasClass') = 'VARCHAR'
+           AND json_extract_string(entry, '$.atlasClass') IN
+               ('MY.atlasClassEnumA', 'MY.atlasClassEnumB', 'MY.atlasClassEnumC', 'MY.atlasClassEnumD'))
+"""
