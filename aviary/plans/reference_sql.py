@@ -367,3 +367,10 @@ WHERE json_extract_string(entry, '$.speciesId') IS NOT NULL
            AND json_extract_string(entry, '$.atlasClass') IN
                ('MY.atlasClassEnumA', 'MY.atlasClassEnumB', 'MY.atlasClassEnumC', 'MY.atlasClassEnumD'))
 """
+
+SQUARE_EXPECTATIONS_SQL = _KEYED_DOCS.replace("FROM square_docs", "FROM expectations") + """
+SELECT k.n, k.e, j.key AS finnish_name,
+       TRY_CAST(json_extract_string(j.value, '$.predictions[0].value') AS DOUBLE) AS first_value,
+       CAST(coalesce(json_array_length(j.value, '$.predictions'), 0) AS INTEGER) AS value_count
+FROM keyed k, json_each(k.doc) j
+"""
