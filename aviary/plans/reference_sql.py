@@ -374,3 +374,42 @@ SELECT k.n, k.e, j.key AS finnish_name,
        CAST(coalesce(json_array_length(j.value, '$.predictions'), 0) AS INTEGER) AS value_count
 FROM keyed k, json_each(k.doc) j
 """
+
+# The density grid, every cell listed: 0.2-degree hexagons over the envelope of 'Finland'.
+_HEX_CELLS = """
+, border_pts AS (SELECT unnest(ring) AS p FROM boundaries WHERE name = 'Finland'),
+env AS (SELECT min(p.x) AS min_x, min(p.y) AS min_y, max(p.x) AS max_x, max(p.y) AS max_y FROM border_pts),
+grid AS (
+  SELECT min_x, min_y, CAST(0.1 AS DOUBLE) AS r, sqrt(3) * CAST(0.1 AS DOUBLE) AS h,
+         CAST(floor((max_x - min_x) / CAST(0.2 AS DOUBLE)) AS INTEGER) + 2 AS cols,
+         CAST(floor((max_y - min_y) / (sqrt(3) * CAST(0.1 AS DOUBLE))) AS INTEGER) + 2 AS rows
+  FROM env
+), cells AS (
+  SELECT CAST(rr.range AS INTEGER) AS row, CAST(cc.range AS INTEGER) AS col, g.r, g.h,
+         g.min_x + cc.range * (2 * g.r) + CASE WHEN rr.range % 2 = 1 THEN 1.5 * g.r ELSE 0 END AS center_x,
+         g.min_y + rr.range * g.h AS center_y
+  FROM grid g, range(0, g.rows) rr, range(0, g.cols) cc
+)
+"""
+
+HEX_GRID_SQL = "WITH unused AS (SELECT 1)" + _HEX_CELLS + """
+SELECT row, col, center_x, center_y,
+       list_transform(range(6), lambda k: {'x': center_x + r * cos(radians(60 * k)),
+                                      'y': center_y + r * sin(radians(60 * k))}) AS vertices
+FROM cells
+"""
+
+# Every clean point tested against every cell (closed hexagons, shared edges count twice).
+_HEX_POINT_CELLS = _PREPARED + _HEX_CELLS + """
+, point_cells AS (
+  SELECT p.finbif_species, c.row, c.col FROM clean p JOIN cells c
+    ON abs(p.lat - c.center_y) <= c.h / 2
+   AND sqrt(3) * abs(p.lon - c.center_x) + abs(p.lat - c.center_y) <= sqrt(3) * c.r
+)
+"""
+
+HEX_COUNTS_SQL = _HEX_POINT_CELLS + "SELECT row, col, count(*) AS count FROM point_cells GROUP BY row, col"
+
+SPECIES_HEX_COUNTS_SQL = _HEX_POINT_CELLS + """
+SELECT finbif_species, row, col, count(*) AS count FROM point_cells GROUP BY finbif_species, row, col
+"""
