@@ -413,3 +413,17 @@ HEX_COUNTS_SQL = _HEX_POINT_CELLS + "SELECT row, col, count(*) AS count FROM poi
 SPECIES_HEX_COUNTS_SQL = _HEX_POINT_CELLS + """
 SELECT finbif_species, row, col, count(*) AS count FROM point_cells GROUP BY finbif_species, row, col
 """
+
+# Even-odd ray test of every clean point against every edge of the country's rings.
+POINT_IN_COUNTRY_SQL = _PREPARED + """
+, rings AS (SELECT DISTINCT ON (polygon_id, ring_id) ring FROM boundaries WHERE name = 'Finland'),
+edges AS (
+  SELECT ring[i].x AS x1, ring[i].y AS y1, ring[i + 1].x AS x2, ring[i + 1].y AS y2
+  FROM rings, range(1, len(ring)) t(i)
+)
+SELECT p.user_anon, p.finbif_species, p.lat, p.lon,
+       (SELECT count(*) FROM edges e
+        WHERE (e.y1 > p.lat) != (e.y2 > p.lat)
+          AND p.lon < (e.x2 - e.x1) * (p.lat - e.y1) / (e.y2 - e.y1) + e.x1) % 2 = 1 AS inside
+FROM clean p
+"""
