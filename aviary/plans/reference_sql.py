@@ -427,3 +427,139 @@ SELECT p.user_anon, p.finbif_species, p.lat, p.lon,
           AND p.lon < (e.x2 - e.x1) * (p.lat - e.y1) / (e.y2 - e.y1) + e.x1) % 2 = 1 AS inside
 FROM clean p
 """
+
+
+def _num(x: float) -> str:
+    return f"CAST({x!r} AS DOUBLE)"
+
+
+def _gridded_cte() -> str:
+    """Prepared rows with a position, projected to the uniform grid step by step."""
+    import math
+
+    from aviary.functions import ykj
+
+    f_w = 1.0 / ykj.WGS84_INV_F
+    e2_w = f_w * (2 - f_w)
+    tx, ty, tz = ykj.HELMERT_T
+    rx, ry, rz = (r * math.pi / (180.0 * 3600.0) for r in ykj.HELMERT_R_ARCSEC)
+    m = 1.0 + ykj.HELMERT_SCALE_PPM * 1e-6
+    f_i = 1.0 / ykj.INTL_INV_F
+    a_i = ykj.INTL_A
+    b_i = a_i * (1 - f_i)
+    e2_i = f_i * (2 - f_i)
+    ep2_i = e2_i / (1 - e2_i)
+    n = f_i / (2 - f_i)
+    e_i = math.sqrt(e2_i)
+    big_a = a_i / (1 + n) * (1 + n**2 / 4 + n**4 / 64 + n**6 / 256)
+    alpha = ykj._krueger_alpha(n)
+    xi = " + ".join(f"{_num(a)} * sin({2 * j} * _xip) * cosh({2 * j} * _etap)" for j, a in enumerate(alpha, 1))
+    eta = " + ".join(f"{_num(a)} * cos({2 * j} * _xip) * sinh({2 * j} * _etap)" for j, a in enumerate(alpha, 1))
+    cols = ("user_anon, date, time, rec_type, point_count_loc, lat, lon, url, year, month, day, species, "
+            "prediction, song_start, rec_id, result_id, isseen, isheard, finbif_species, identifier")
+    return f"""
+, g0 AS (
+  SELECT *, radians(lat) AS _phi, radians(lon) AS _lam FROM prepared
+  WHERE lat IS NOT NULL AND NOT isnan(lat) AND lon IS NOT NULL AND NOT isnan(lon)
+), g1 AS (SELECT *, {_num(ykj.WGS84_A)} / sqrt(1 - {_num(e2_w)} * sin(_phi) * sin(_phi)) AS _nu FROM g0
+), g2 AS (
+  SELECT *, (_nu * cos(_phi) * cos(_lam) - {_num(tx)}) / {_num(m)} AS _dx,
+            (_nu * cos(_phi) * sin(_lam) - {_num(ty)}) / {_num(m)} AS _dy,
+            (_nu * {_num(1 - e2_w)} * sin(_phi) - {_num(tz)}) / {_num(m)} AS _dz FROM g1
+), g3 AS (
+  SELECT *, _dx + {_num(rz)} * _dy - {_num(ry)} * _dz AS _x,
+            {_num(-rz)} * _dx + _dy + {_num(rx)} * _dz AS _y,
+            {_num(ry)} * _dx - {_num(rx)} * _dy + _dz AS _z FROM g2
+), g4 AS (SELECT *, sqrt(_x * _x + _y * _y) AS _p FROM g3
+), g5 AS (SELECT *, atan2(_z * {_num(a_i)}, _p * {_num(b_i)}) AS _th FROM g4
+), g6 AS (
+  SELECT *, atan2(_z + {_num(ep2_i * b_i)} * pow(sin(_th), 3), _p - {_num(e2_i * a_i)} * pow(cos(_th), 3)) AS _phik,
+            atan2(_y, _x) - {_num(math.radians(ykj.YKJ_LON0))} AS _dl FROM g5
+), g7 AS (SELECT *, sinh(atanh(sin(_phik)) - {_num(e_i)} * atanh({_num(e_i)} * sin(_phik))) AS _t FROM g6
+), g8 AS (SELECT *, atan2(_t, cos(_dl)) AS _xip, atanh(sin(_dl) / sqrt(1 + _t * _t)) AS _etap FROM g7
+), g9 AS (
+  SELECT *, {_num(big_a)} * (_xip + {xi}) AS _north,
+            {_num(big_a)} * (_etap + {eta}) + {_num(ykj.YKJ_FALSE_EASTING)} AS _east FROM g8
+), gridded AS (
+  SELECT {cols},
+         CASE WHEN isfinite(_north) THEN CAST(floor(_north / 10000) AS INTEGER) END AS n,
+         CASE WHEN isfinite(_east) THEN CAST(floor(_east / 10000) AS INTEGER) END AS e
+  FROM g9
+), pre AS (
+  SELECT lat, lon, n, e, prediction, month, identifier, rec_id, result_id, song_start, isseen, isheard, date
+  FROM gridded
+  WHERE month BETWEEN 5 AND 7 AND prediction IS NOT NULL AND NOT isnan(prediction) AND prediction >= 0.95
+)
+"""
+
+
+_GRIDDED = _PREPARED + _gridded_cte()
+
+ADD_GRID_SQL = _GRIDDED + "SELECT * FROM gridded"
+
+ATLAS_PREFILTER_SQL = _GRIDDED + "SELECT * FROM pre"
+
+SPECIES_SQUARE_OCCUPANCY_SQL = _GRIDDED + """
+SELECT finbif_species, count(DISTINCT (n, e)) AS squares, count(*) AS observations,
+       count(DISTINCT user_anon) AS users
+FROM gridded WHERE finbif_species IS NOT NULL AND n IS NOT NULL AND e IS NOT NULL
+GROUP BY finbif_species
+"""
+
+SQUARE_SPECIES_RICHNESS_SQL = _GRIDDED + """
+SELECT n, e, count(*) AS observations, count(DISTINCT finbif_species) AS species,
+       count(DISTINCT user_anon) AS users
+FROM gridded WHERE n IS NOT NULL AND e IS NOT NULL GROUP BY n, e
+"""
+
+_ATLAS_CLASSES = "('MY.atlasClassEnumA', 'MY.atlasClassEnumB', 'MY.atlasClassEnumC', 'MY.atlasClassEnumD')"
+
+
+def _atlas_sql(rule: str) -> str:
+    is_string = "json_type(entry, '$.atlasClass') = 'VARCHAR'"
+    in_classes = f"json_extract_string(entry, '$.atlasClass') IN {_ATLAS_CLASSES}"
+    marks = {
+        "literal": f"NOT ({is_string} AND {in_classes})",
+        "classes": f"({is_string} AND {in_classes})",
+        "all": "TRUE",
+    }[rule]
+    keyed = """
+, {name}_parsed AS (
+  SELECT TRY_CAST(regexp_extract(file_name, '^(-?[0-9]+)_(-?[0-9]+)\\.json$', 1) AS INTEGER) AS n,
+         TRY_CAST(regexp_extract(file_name, '^(-?[0-9]+)_(-?[0-9]+)\\.json$', 2) AS INTEGER) AS e,
+         file_name, doc
+  FROM {table}
+), {name} AS (
+  SELECT n, e, doc FROM {name}_parsed
+  WHERE n IS NOT NULL AND e IS NOT NULL AND file_name = CAST(n AS VARCHAR) || '_' || CAST(e AS VARCHAR) || '.json'
+)"""
+    names = _NAMES.replace("WITH name_fields AS", ", name_fields AS")
+    return _GRIDDED + names + keyed.format(name="docs", table="square_docs") + keyed.format(
+        name="exps", table="expectations") + f"""
+, ents AS (SELECT n, e, unnest(json_extract(doc, '$.data[*]')) AS entry FROM docs),
+recorded AS (
+  SELECT DISTINCT n, e, json_extract_string(entry, '$.speciesId') AS sid FROM ents
+  WHERE json_extract_string(entry, '$.speciesId') IS NOT NULL AND {marks}
+), expv AS (
+  SELECT k.n, k.e, j.key AS fname,
+         TRY_CAST(json_extract_string(j.value, '$.predictions[0].value') AS DOUBLE) AS v
+  FROM exps k, json_each(k.doc) j
+)
+SELECT o.*, nm.finnish_name,
+       -- Half-even on the decimal text of the value, so exact halves such as 5.015 round up to 5.02.
+       CAST(round_even(CAST(CAST(x.v AS VARCHAR) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS atlas_prediction,
+       json_extract_string(d.doc, '$.name') AS square_name,
+       json_extract_string(d.doc, '$.activityCategory.value') AS activity_category,
+       json_extract_string(d.doc, '$.birdAssociationArea.value') AS bird_association_area
+FROM pre o
+JOIN squares s ON s.ykj_n = o.n AND s.ykj_e = o.e
+JOIN docs d ON d.n = o.n AND d.e = o.e
+JOIN names nm ON nm.identifier = o.identifier AND nm.finnish_name <> ''
+JOIN expv x ON x.n = o.n AND x.e = o.e AND x.fname = nm.finnish_name AND x.v >= 1.0
+WHERE NOT EXISTS (SELECT 1 FROM recorded r WHERE r.n = o.n AND r.e = o.e AND r.sid = o.identifier)
+"""
+
+
+ATLAS_CANDIDATES_SQL = _atlas_sql("literal")
+ATLAS_CANDIDATES_CLASSES_SQL = _atlas_sql("classes")
+ATLAS_CANDIDATES_ALL_SQL = _atlas_sql("all")
