@@ -515,7 +515,7 @@ FROM gridded WHERE n IS NOT NULL AND e IS NOT NULL GROUP BY n, e
 _ATLAS_CLASSES = "('MY.atlasClassEnumA', 'MY.atlasClassEnumB', 'MY.atlasClassEnumC', 'MY.atlasClassEnumD')"
 
 
-def _atlas_sql(rule: str) -> str:
+def _atlas_sql(rule: str, distinct_squares: bool = False) -> str:
     is_string = "json_type(entry, '$.atlasClass') = 'VARCHAR'"
     in_classes = f"json_extract_string(entry, '$.atlasClass') IN {_ATLAS_CLASSES}"
     marks = {
@@ -552,14 +552,28 @@ SELECT o.*, nm.finnish_name,
        json_extract_string(d.doc, '$.activityCategory.value') AS activity_category,
        json_extract_string(d.doc, '$.birdAssociationArea.value') AS bird_association_area
 FROM pre o
-JOIN squares s ON s.ykj_n = o.n AND s.ykj_e = o.e
+JOIN __SQUARES__ s ON s.ykj_n = o.n AND s.ykj_e = o.e
 JOIN docs d ON d.n = o.n AND d.e = o.e
 JOIN names nm ON nm.identifier = o.identifier AND nm.finnish_name <> ''
 JOIN expv x ON x.n = o.n AND x.e = o.e AND x.fname = nm.finnish_name AND x.v >= 1.0
 WHERE NOT EXISTS (SELECT 1 FROM recorded r WHERE r.n = o.n AND r.e = o.e AND r.sid = o.identifier)
-"""
+""".replace("__SQUARES__", "(SELECT DISTINCT ykj_n, ykj_e FROM squares)" if distinct_squares else "squares")
 
 
 ATLAS_CANDIDATES_SQL = _atlas_sql("literal")
 ATLAS_CANDIDATES_CLASSES_SQL = _atlas_sql("classes")
 ATLAS_CANDIDATES_ALL_SQL = _atlas_sql("all")
+
+ATLAS_NEW_SPECIES_PER_SQUARE_SQL = """
+SELECT n, e, identifier, any_value(finnish_name) AS finnish_name, any_value(atlas_prediction) AS atlas_prediction,
+       count(*) AS observations, max(prediction) AS max_prediction
+FROM (""" + _atlas_sql("literal", distinct_squares=True) + """) c
+GROUP BY n, e, identifier
+"""
+
+CANDIDATES_PER_ASSOCIATION_AREA_SQL = """
+SELECT bird_association_area, count(DISTINCT (n, e)) AS squares, count(*) AS candidates,
+       count(DISTINCT identifier) AS species
+FROM (""" + ATLAS_CANDIDATES_SQL + """) c
+GROUP BY bird_association_area
+"""
