@@ -8,7 +8,6 @@ temporary folder of their own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,8 +51,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     Reads ``spark.checkpoint.dir`` from the session. When it is unset and
-    the session is local, a new temporary folder is made and recorded in
-    the session, so later calls agree. A cluster session without the
+    the session is local, a new temporary folder becomes the context's
+    checkpoint folder, so later calls agree. A cluster session without the
     setting is an error: a machine-local folder would not survive the loss
     of an executor.
     """
@@ -65,10 +64,8 @@ def shared_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
-    path = tempfile.mkdtemp(prefix="aviary-")
-    spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    spark.sparkContext.setCheckpointDir(f"file://{tempfile.mkdtemp(prefix='aviary-')}")
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
@@ -81,29 +78,19 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return job_dir(spark, *parts, uuid.uuid4().hex)
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system and path object of ``path``; a path without a scheme is on the default file system."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a file or folder exists, on any Hadoop file system."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    fs, target = hadoop_path(spark, path)
+    return bool(fs.exists(target))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a single file rather than a folder."""
-    if is_local_path(path):
-        return os.path.isfile(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+    fs, target = hadoop_path(spark, path)
+    return bool(fs.exists(target) and fs.getFileStatus(target).isFile())
