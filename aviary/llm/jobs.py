@@ -13,6 +13,7 @@ from aviary.llm import (
     host_reputation,
     quality_ranking,
     quality_rules,
+    repeats,
     secrets,
     shards,
     simhash,
@@ -148,3 +149,9 @@ def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document, none above the size limit."""
     return shards.assign_shards(read(spark, data_dir, "documents"), F.octet_length("text"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of what is left."""
+    left = repeats.remove_repeats(read(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
