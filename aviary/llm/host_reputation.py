@@ -48,7 +48,7 @@ def path_of(url: Column) -> Column:
 def suffix_of(host: Column) -> Column:
     """The public suffix: the last label, or two where a country shares its second labels."""
     name = F.regexp_replace(host, r":\d*$", "")
-    return F.regexp_extract(name, rf"((?:(?<=\.)(?:{SHARED_SECOND_LABELS})\.[a-z]{{2}})|[^.]*)$", 1)
+    return F.regexp_extract(name, rf"((?:(?<![^.])(?:{SHARED_SECOND_LABELS})\.[a-z]{{2}})|[^.]*)$", 1)
 
 
 def domain_of(host: Column) -> Column:
