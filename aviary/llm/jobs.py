@@ -95,7 +95,7 @@ def written_spans(spans: Column) -> Column:
 
 
 def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets of every document: how many of each kind, and where."""
+    """Secrets of every document: how many of each kind, where, and which of them few owners hold."""
     found = secrets.scan(read(spark, data_dir, "documents"))
 
     def count(kind: str) -> Column:
@@ -108,7 +108,8 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         count("access"),
         count("hex"),
         F.sha2(written_spans(F.col("base")).cast("binary"), 256).alias("base_sha256"),
-        written_spans(F.array_sort(F.concat("base", "live"))).alias("spans"),
+        written_spans(F.array_sort(F.array_union("base", "live"))).alias("spans"),
+        written_spans(F.col("live")).alias("live_spans"),
     )
 
 

@@ -2,9 +2,11 @@
 
 Three kinds are always reported: assignments of passwords, tokens and keys;
 cloud access keys; long hexadecimal numbers. Beyond these, every long run of
-mixed letters and digits is a candidate. A value that the files of many
-owners hold is an example copied from documentation; one that stays with an
-owner or two looks like a credential in use and is reported as ``live``.
+mixed letters and digits is a candidate. All their values are counted across
+the corpus: one that the files of many owners hold is an example copied from
+documentation, one that stays with an owner or two looks like a credential in
+use. Candidates of the second sort are reported too, and for every document
+all spans of that sort are listed as ``live``.
 
 Everything runs as column expressions. Candidate values are counted by hash,
 first per owner and then per value, so a value that a third of all documents
@@ -25,9 +27,9 @@ ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*[
 ASSIGNED_LENGTH = 8
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEX_NUMBER = r"[0-9a-f]{32,}"
-#: A whole run of 20 or more letters, digits, - and _ that has both a digit and a letter.
+#: A whole run of 20 or more letters, digits, - and _ that has both a digit and a letter; of the kind ``mixed``.
 MIXED_RUN = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A-Za-z0-9_-]{20,}"
-KINDS = ("assign", "access", "hex", "live")
+KINDS = ("assign", "access", "hex", "mixed")
 
 #: A value found with more owners than this is a copied example.
 MAX_OWNERS = 2
@@ -78,7 +80,7 @@ def base_spans(text: Column) -> Column:
 def candidate_spans(text: Column, base: Column) -> Column:
     """Mixed runs that no base span touches."""
     return F.filter(
-        spans_of(text, MIXED_RUN, "live"),
+        spans_of(text, MIXED_RUN, "mixed"),
         lambda c: ~F.exists(base, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])),
     )
 
@@ -93,7 +95,7 @@ def live_values(candidates: DataFrame, max_owners: int = MAX_OWNERS) -> DataFram
 
 
 def scan(docs: DataFrame, repository: str = "doc_id", owner: str = "source", max_owners: int = MAX_OWNERS) -> DataFrame:
-    """doc_id, base and live (both sorted lists of spans) and the hash ``row_key`` of id and text.
+    """doc_id, the spans that are always reported (base), those of few owners (live), and the hash ``row_key`` of id and text.
 
     Each document counts as a repository unless another column is named.
     """
@@ -102,7 +104,8 @@ def scan(docs: DataFrame, repository: str = "doc_id", owner: str = "source", max
         "doc_id", F.xxhash64(F.col("doc_id"), text).alias("row_key"), F.col(repository).alias("repository"),
         F.col(owner).alias("owner"), text.alias("text"), base_spans(text).alias("base"),
     )
-    found = stored(rows.withColumn("candidates", candidate_spans(F.col("text"), F.col("base"))).drop("text"), "secrets")
+    candidates = F.concat("base", candidate_spans(F.col("text"), F.col("base")))
+    found = stored(rows.withColumn("candidates", candidates).drop("text"), "secrets")
     single = found.select("row_key", "repository", "owner", F.explode("candidates").alias("span"))
     values = live_values(single.select("span.value", "repository", "owner"), max_owners).select("value")
     live = single.join(values, single["span.value"] == values["value"], "left_semi")
