@@ -16,6 +16,8 @@ to an empty text. Ids that are not in the vocabulary are an error.
 from __future__ import annotations
 
 import json
+import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -26,8 +28,10 @@ from pyspark.sql.types import BinaryType, StringType
 
 #: How byte-level vocabularies split text into words; letters first, as most words are such.
 WORDS = regex.compile(r""" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: The same for texts that are all ASCII, which it splits in less time.
+ASCII_WORDS = re.compile(r""" ?[A-Za-z]+|'(?:[stmd]|re|ve|ll)| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+""")
 #: Words that a task remembers before it starts anew.
-MAX_KNOWN_WORDS = 400_000
+MAX_KNOWN_WORDS = 300_000
 PIECE_CHARS = 1_000_000
 NO_RANK = np.iinfo(np.int64).max
 
@@ -72,6 +76,8 @@ class Vocabulary:
     def merge_words(self, words: list[bytes]) -> list[bytes]:
         """Packed token ids of each (non-empty) word."""
         out = [b""] * len(words)
+        if not words:
+            return out
         symbols = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
         owner = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
         # Rank of each symbol with the next one; none across words.
@@ -111,43 +117,31 @@ class Vocabulary:
         return out
 
 
-class Encoder(dict):
-    """Numbers the words of texts; new words are encoded together when their ids are asked for."""
+class Encoder:
+    """Encodes texts word by word and remembers the words it has met."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.forget()
-
-    def forget(self) -> None:
-        self.clear()
-        self.new: list[bytes] = []
-        self.ids: list[bytes] = []
-        for token, number in self.vocabulary.special.items():
-            self[(token,)] = len(self)
-            self.ids.append(np.array([number], "<u4").tobytes())
-
-    def __missing__(self, word: str) -> int:
-        self.new.append(word.encode())
-        self[word] = number = len(self)
-        return number
+        # A special token stands as a tuple, so that no word equals it.
+        self.special = {(token,): struct.pack("<I", number) for token, number in vocabulary.special.items()}
+        self.known = dict(self.special)
 
     def words(self, text: str) -> list:
-        """Words of a text, a special token as a tuple so that no word equals it."""
-        if not self.vocabulary.special or not any(token in text for token in self.vocabulary.special):
-            return WORDS.findall(text)
+        split = ASCII_WORDS.findall if text.isascii() else WORDS.findall
+        if not self.special or not any(token in text for token in self.vocabulary.special):
+            return split(text)
         parts = self.vocabulary.cut.split(text)
-        return [w for i, part in enumerate(parts) for w in ([(part,)] if i % 2 else WORDS.findall(part))]
+        return [w for i, part in enumerate(parts) for w in ([(part,)] if i % 2 else split(part))]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""
-        if len(self) > MAX_KNOWN_WORDS:
-            self.forget()
-        numbered = [list(map(self.__getitem__, self.words(text))) for text in texts]
-        if self.new:
-            self.ids += self.vocabulary.merge_words(self.new)
-            self.new = []
-        known = self.ids
-        return [b"".join([known[n] for n in numbers]) for numbers in numbered]
+        if len(self.known) > MAX_KNOWN_WORDS:
+            self.known = dict(self.special)
+        texts_words = [self.words(text) for text in texts]
+        new = list(set().union(*texts_words) - self.known.keys())
+        self.known.update(zip(new, self.vocabulary.merge_words([word.encode() for word in new])))
+        ids = self.known.__getitem__
+        return [b"".join(map(ids, words)) for words in texts_words]
 
 
 @lru_cache(maxsize=2)
