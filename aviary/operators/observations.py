@@ -94,7 +94,7 @@ def join_recordings(identifications: DataFrame, recordings: DataFrame) -> DataFr
     recs = recordings.select(
         F.col("rec_id").alias("_rec_key"),
         F.lit(False).alias("_no_rec"),
-        *_RECORDING_COLUMNS,
+        *(c for c in recordings.columns if c != "rec_id"),
     )
     return ids.join(recs, on=["_rec_key", "_no_rec"], how="left").drop("_rec_key", "_no_rec")
 
@@ -118,12 +118,12 @@ def prepare_observations(
     Repeated rows on either side are kept, so pairs multiply.
     """
     ids = filter_confidence(identifications, min_confidence).drop(*schemas.IDENTIFICATIONS_DROPPED)
-    recs = recordings.drop(*schemas.RECORDINGS_DROPPED)
-    joined = enrich_taxon(join_recordings(ids, recs), species_list)
+    # Dates are parsed before the join, so a malformed one fails the run even without an identification.
     year, month, day = date_parts("date")
+    recs = recordings.select("rec_id", *_RECORDING_COLUMNS, year.alias("year"), month.alias("month"), day.alias("day"))
+    joined = enrich_taxon(join_recordings(ids, recs), species_list)
     return joined.select(
-        *_RECORDING_COLUMNS,
-        year.alias("year"), month.alias("month"), day.alias("day"),
+        *_RECORDING_COLUMNS, "year", "month", "day",
         "species", "prediction", "song_start", "rec_id", "result_id", "isseen", "isheard",
         "finbif_species", "identifier",
     )

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aviary import schemas
 from aviary.functions.columns import at_least
 from aviary.operators import atlas as ops
 from aviary.operators.dimensions import materialized, sized_broadcast
 from aviary.plans.observations import atlas_input
-from aviary.session import job_dir, shared_dir
-from aviary.sources.sinks import read_csv_one_header, sink_csv_one_header
+from aviary.session import input_job_dir, shared_dir
+from aviary.sources.sinks import sink_csv_one_header, store_table
 from aviary.sources.tables import read_input
 
 
@@ -40,13 +39,11 @@ def run_atlas_comparison(
     Squares without a stored document are skipped by the join and returned
     as the second result, the list to fetch before the next run.
     """
-    path = out_dir or job_dir(spark, f"atlas_candidates_{rule}")
-    sink_csv_one_header(candidates(spark, data_dir, rule), path, sep=";")
+    path = out_dir or input_job_dir(spark, f"atlas_candidates_{rule}", data_dir)
+    found = store_table(candidates(spark, data_dir, rule), "atlas_results")
+    sink_csv_one_header(found, path, sep=";")
     d = _dims(spark, data_dir)
-    return (
-        read_csv_one_header(spark, path, schemas.ATLAS_RESULTS, sep=";"),
-        ops.squares_to_fetch(d["squares"], d["square_docs"]),
-    )
+    return found, ops.squares_to_fetch(d["squares"], d["square_docs"])
 
 
 def atlas_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

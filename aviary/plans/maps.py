@@ -1,9 +1,9 @@
 """Restartable species-maps job: one point output per species slug.
 
-A run first lists the slug folders already present in the output and
-writes only the pending species, so a stopped run resumes where it left
-off. The write is one parallel job partitioned by slug; no species is
-gathered into a single task.
+A run writes the species that are not finished yet, in one parallel job
+partitioned by slug; no species is gathered into a single task. A slug
+counts as finished once a mark for it is stored, and marks are written only
+after the data, so a run that was stopped half-way writes its slugs anew.
 """
 
 from __future__ import annotations
@@ -12,59 +12,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aviary.plans.statistics import species_map_points
-from aviary.session import fresh_dir, job_dir
+from aviary.session import input_job_dir, path_exists
 
-SLUG_PREFIX = "slug="
+#: Below the output folder; the underscore hides it from readers of the points.
+MARKS = "_finished"
 
 
-def finished_slugs(spark: SparkSession, path: str) -> list[str]:
-    """Slugs whose output folder already exists below ``path`` (a folder listing, no data read)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
-    return [name[len(SLUG_PREFIX):] for name in names if name.startswith(SLUG_PREFIX)]
+def maps_dir(spark: SparkSession, data_dir: str) -> str:
+    return input_job_dir(spark, "species_maps", data_dir)
+
+
+def finished_slugs(spark: SparkSession, path: str) -> DataFrame:
+    """Slugs whose output below ``path`` is complete."""
+    marks = f"{path}/{MARKS}"
+    if not path_exists(spark, marks):
+        return spark.createDataFrame([], "slug string")
+    return spark.read.schema("slug string").parquet(marks)
 
 
 def pending_points(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Species-map points of species whose slug output does not exist yet."""
-    done = finished_slugs(spark, out_dir)
-    points = species_map_points(spark, data_dir)
-    if not done:
-        return points
-    finished = spark.createDataFrame([(s,) for s in done], "slug string")
-    return points.join(F.broadcast(finished), on="slug", how="left_anti")
+    """Species-map points of species whose output is not finished."""
+    return species_map_points(spark, data_dir).join(finished_slugs(spark, out_dir), on="slug", how="left_anti")
 
 
 def pending_species(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Species (with slug) whose map output does not exist yet in ``out_dir``."""
-    path = out_dir or job_dir(spark, "species_maps")
-    return pending_points(spark, data_dir, path).select("finbif_species", "slug").distinct()
+    """Species (with slug) whose map output in ``out_dir`` is not finished."""
+    return pending_points(spark, data_dir, out_dir or maps_dir(spark, data_dir)).select("finbif_species", "slug").distinct()
 
 
-def export_species_maps(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write each pending species' summer points to ``out_dir/slug=<slug>/``.
+def species_map_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each pending species' summer points to ``out_dir/slug=<slug>/`` and report all that is stored.
 
-    Returns one row per species written: slug, its observation count
-    (before null users were dropped) and the number of points written.
-    Finished slug folders are left untouched.
+    One row per species: slug, its observation count (before null users were
+    dropped) and the number of points. Finished slugs are left untouched.
     """
-    todo = pending_points(spark, data_dir, out_dir)
-    (
-        todo.sortWithinPartitions("slug")
-        .write.mode("append")
-        .partitionBy("slug")
-        .parquet(out_dir)
+    path = out_dir or maps_dir(spark, data_dir)
+    todo = pending_points(spark, data_dir, path).select(
+        "finbif_species", "user_anon", "lat", "lon", "month", "observation_count", "slug"
     )
-    written = spark.read.parquet(out_dir)
-    summary = written.groupBy("finbif_species", "slug").agg(
+    # Dynamic: only the slugs of this run are replaced, half-written ones among them.
+    todo.sortWithinPartitions("slug").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slug").parquet(path)
+    points = spark.read.schema(todo.schema).parquet(path)
+    fresh = points.select("slug").distinct().join(finished_slugs(spark, path), on="slug", how="left_anti")
+    fresh.write.mode("append").parquet(f"{path}/{MARKS}")
+    return points.groupBy("finbif_species", "slug").agg(
         F.max("observation_count").alias("observation_count"), F.count(F.lit(1)).alias("points")
     )
-    return summary.join(todo.select("finbif_species").distinct(), on="finbif_species", how="left_semi")
-
-
-def species_map_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export species maps into a new, empty output location and report what was written."""
-    return export_species_maps(spark, data_dir, fresh_dir(spark, "species_maps_run"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aviary.operators import observations as obs
-from aviary.session import job_dir
+from aviary.session import input_job_dir
 from aviary.sources.sinks import sink_parquet
 from aviary.sources.tables import describe_schema, read_input
 
@@ -46,14 +46,14 @@ def prepare_observations(spark: SparkSession, data_dir: str, out_dir: str | None
     schemas by name; a non-null date without three integer parts fails
     the run.
     """
-    path = out_dir or job_dir(spark, "observations")
+    path = out_dir or input_job_dir(spark, "observations", data_dir)
     sink_parquet(prepared(spark, data_dir), path)
     return spark.read.parquet(path)
 
 
 def add_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Grid every positioned observation and write the gridded table as Parquet."""
-    path = out_dir or job_dir(spark, "observations_ykj")
+    path = out_dir or input_job_dir(spark, "observations_ykj", data_dir)
     sink_parquet(gridded(spark, data_dir), path)
     return spark.read.parquet(path)
 

@@ -86,7 +86,7 @@ def invalid_recording_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     date = F.col("date")
     reason = (
         F.when(date.isNull(), F.lit("null"))
-        .when(~date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.lit("format"))
+        .when(~date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.lit("format"))
         .when(F.try_to_date(date, "yyyy-MM-dd").isNull(), F.lit("calendar"))
     )
     return (

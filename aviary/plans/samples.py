@@ -8,12 +8,12 @@ position, so the same input and seed give the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aviary.session import job_dir
+from aviary.session import input_job_dir
 from aviary.settings import SAMPLE_HEAD_ROWS, SAMPLE_RANDOM_ROWS, SAMPLE_RANDOM_SEED
-from aviary.sources.sinks import sink_csv
+from aviary.sources.sinks import sink_csv, store_table
 from aviary.sources.tables import read_input
 
 
@@ -23,33 +23,39 @@ def sample_head(df: DataFrame, key: str, n: int = SAMPLE_HEAD_ROWS) -> DataFrame
     return df.orderBy(*order).limit(n)
 
 
-def sample_random(df: DataFrame, n: int = SAMPLE_RANDOM_ROWS, seed: int = SAMPLE_RANDOM_SEED) -> DataFrame:
+def file_place() -> list[Column]:
+    """Where a row of a Parquet table stands: its file and its number in that."""
+    return [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+
+
+def sample_random(
+    df: DataFrame, n: int = SAMPLE_RANDOM_ROWS, seed: int = SAMPLE_RANDOM_SEED, place: list[Column] | None = None
+) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement, every row equally likely.
 
-    Each row position gets a seeded 64-bit hash of its content and its
-    position id; the ``n`` smallest hashes win as a distributed top-k.
+    Each row gets a seeded 64-bit hash of its content and its ``place``; the
+    ``n`` smallest hashes win as a distributed top-k.
     Copies of a row are separate positions and can both be drawn. No
     shuffle or grouping is needed, so many copies of one row cost nothing
-    extra. The draw is repeatable for the same input files and seed.
+    extra. With :func:`file_place` the draw depends on the files and the seed
+    alone; without a place it also depends on how tasks split the rows.
     """
     cols = df.columns
-    keyed = df.withColumn("_h", F.xxhash64(F.lit(seed), F.monotonically_increasing_id(), *cols))
+    keyed = df.withColumn("_h", F.xxhash64(F.lit(seed), *(place or [F.monotonically_increasing_id()]), *cols))
     return keyed.orderBy("_h").limit(n).select(*cols)
 
 
 def sample_head_recordings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    sample = sample_head(read_input(spark, data_dir, "recordings"), "rec_id")
-    path = out_dir or job_dir(spark, "sample_recordings")
-    sink_csv(sample, path)
+    sample = store_table(sample_head(read_input(spark, data_dir, "recordings"), "rec_id"), "sample")
+    sink_csv(sample, out_dir or input_job_dir(spark, "sample_recordings", data_dir))
     return sample
 
 
 def sample_head_identifications(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    sample = sample_head(read_input(spark, data_dir, "identifications"), "result_id")
-    path = out_dir or job_dir(spark, "sample_identifications")
-    sink_csv(sample, path)
+    sample = store_table(sample_head(read_input(spark, data_dir, "identifications"), "result_id"), "sample")
+    sink_csv(sample, out_dir or input_job_dir(spark, "sample_identifications", data_dir))
     return sample
 
 
 def sample_random_identifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sample_random(read_input(spark, data_dir, "identifications"))
+    return sample_random(read_input(spark, data_dir, "identifications"), place=file_place())

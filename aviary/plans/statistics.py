@@ -10,8 +10,8 @@ from aviary.operators import stats
 from aviary.operators.atlas import name_lookup
 from aviary.operators.dimensions import join_dimension
 from aviary.plans.observations import clean, gridded, prepared
-from aviary.session import job_dir
-from aviary.sources.sinks import read_csv_output, sink_csv, sink_per_key
+from aviary.session import input_job_dir
+from aviary.sources.sinks import sink_csv, sink_per_key, store_table
 from aviary.sources.tables import read_input
 from aviary.settings import ATLAS_MIN_CONFIDENCE, SUMMER_MONTHS
 
@@ -19,9 +19,9 @@ from aviary.settings import ATLAS_MIN_CONFIDENCE, SUMMER_MONTHS
 def clean_species_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean observations per accepted species; written as a comma-separated file with a header."""
     counts = stats.species_counts(clean(spark, data_dir)).orderBy(F.col("count").desc())
-    path = out_dir or job_dir(spark, "species_counts")
-    sink_csv(counts, path, sep=",")
-    return read_csv_output(spark, path, "finbif_species string, count bigint")
+    counts = store_table(counts, "species_counts")
+    sink_csv(counts, out_dir or input_job_dir(spark, "species_counts", data_dir), sep=",")
+    return counts
 
 
 def confidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +35,10 @@ def species_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_users_per_species(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct users per species estimated with HyperLogLog++ (1% standard error)."""
+    """Distinct users per species from a HyperLogLog sketch: 0.6% standard error, and nearly exact for small groups."""
     return clean(spark, data_dir).groupBy("finbif_species").agg(
         F.count(F.lit(1)).alias("observations"),
-        F.approx_count_distinct("user_anon", 0.01).cast("double").alias("users_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_anon", 14)).cast("double").alias("users_estimate"),
     )
 
 
@@ -110,7 +110,8 @@ def monthly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Observations per species and month (1..12), zeros filled; one output per species slug."""
     profile = stats.dense_profile(monthly_rows(spark, data_dir), "finbif_species", "month", 1, 12, "month")
-    path = out_dir or job_dir(spark, "monthly_profiles")
+    profile = store_table(profile, "monthly_profile")
+    path = out_dir or input_job_dir(spark, "monthly_profiles", data_dir)
     sink_per_key(profile.withColumn("slug", slug("finbif_species")), path, "slug", fmt="csv")
     return profile
 

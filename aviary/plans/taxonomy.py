@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aviary import schemas
 from aviary.operators import taxonomy as ops
-from aviary.session import job_dir
-from aviary.sources.sinks import read_csv_output, sink_csv
-from aviary.sources.tables import read_input, scan_delimited
+from aviary.session import input_job_dir
+from aviary.sources.sinks import sink_csv, store_table
+from aviary.sources.tables import read_input
 
 
 def reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,16 +18,10 @@ def reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_species(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reconcile classifier labels with the taxonomy and write the ``;`` species list with a header."""
-    path = out_dir or job_dir(spark, "reconciled_species")
-    sink_csv(reconciled(spark, data_dir), path, sep=";")
-    schema = "species string, label_index int, finbif_species string, identifier string"
-    return read_csv_output(spark, path, schema, sep=";")
+    table = store_table(reconciled(spark, data_dir), "species_list")
+    sink_csv(table, out_dir or input_job_dir(spark, "reconciled_species", data_dir), sep=";")
+    return table
 
 
 def species_list_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.species_list_drift(reconciled(spark, data_dir), read_input(spark, data_dir, "species_list"))
-
-
-def read_species_list_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored ``;`` species list export."""
-    return scan_delimited(spark, path, schemas.SPECIES_LIST, ";")

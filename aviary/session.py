@@ -8,6 +8,7 @@ temporary folder of their own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -73,6 +74,11 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "aviary", *parts])
 
 
+def input_job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder of a job's output for one input folder, the same in every run."""
+    return job_dir(spark, name, hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16])
+
+
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder below the shared folder (one per run)."""
     return job_dir(spark, *parts, uuid.uuid4().hex)

@@ -1,9 +1,12 @@
 """Writers for prepared tables, reports and per-species outputs.
 
 All writers run in parallel, one file per task. A delimited file "with one
-header" is written as a header-only first part followed by headerless
-data parts, so the parts concatenated in name order form one file with a
-single header line while no task has to hold the whole result.
+header" is a small header file followed by headerless data parts, so the
+files joined in name order form one file with a single header line while no
+task has to hold the whole result.
+
+Jobs that write a delimited file return the result as stored in Parquet:
+text files can't tell every value apart for every reader.
 """
 
 from __future__ import annotations
@@ -12,7 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-HEADER_PART_PREFIX = "part-00000-"
+from aviary.session import fresh_dir, hadoop_path
+
+HEADER_FILE = "header.csv"
+# Values are written as they are: outer spaces stay, quotes are doubled.
+WRITE_AS_IS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def store_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder of its own and read it back, so that it is computed once."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def sink_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
@@ -23,26 +37,22 @@ def sink_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
 
 def sink_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite") -> str:
     """Write a delimited table; every part file carries the header row."""
-    df.write.mode(mode).option("header", True).option("sep", sep).csv(path)
+    df.write.mode(mode).options(**WRITE_AS_IS).option("header", True).option("sep", sep).csv(path)
     return path
 
 
-def _csv_lines(df: DataFrame, sep: str) -> DataFrame:
-    """Each row as one delimited text line, quoted and escaped like Spark's CSV writer."""
-    opts = {"sep": sep, "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
-    return df.select(F.to_csv(F.struct(*[F.col(f"`{c}`") for c in df.columns]), opts).alias("value"))
+def write_header(spark: SparkSession, path: str, columns: list[str], sep: str) -> None:
+    """Put the header line into a file of its own, which sorts before the data parts."""
+    fs, target = hadoop_path(spark, f"{path}/{HEADER_FILE}")
+    out = fs.create(target, True)
+    out.write(bytearray(f"{sep.join(columns)}\n".encode()))
+    out.close()
 
 
 def sink_csv_one_header(df: DataFrame, path: str, sep: str = ";", mode: str = "overwrite") -> str:
-    """Write a delimited file with exactly one header line, in parallel.
-
-    The header is a one-row DataFrame placed first in a union, so it is the
-    only content of part 00000; the data follows in headerless parts. The
-    union adds no shuffle. Read it back with :func:`read_csv_one_header`.
-    """
-    spark = df.sparkSession
-    header = spark.createDataFrame([(sep.join(df.columns),)], "value string").coalesce(1)
-    header.unionByName(_csv_lines(df, sep)).write.mode(mode).text(path)
+    """Write a delimited file with exactly one header line, in parallel; see :func:`read_csv_one_header`."""
+    df.write.mode(mode).options(**WRITE_AS_IS).option("header", False).option("sep", sep).csv(path)
+    write_header(df.sparkSession, path, df.columns, sep)
     return path
 
 
@@ -56,18 +66,17 @@ _READ_NULL_MARKER = "\u0000"
 def read_csv_output(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",") -> DataFrame:
     """Read a delimited output with a header, written by :func:`sink_csv`, keeping '' apart from null."""
     return (
-        spark.read.option("header", True).option("sep", sep).option("escape", '"')
+        spark.read.option("header", True).option("sep", sep).option("escape", '"').option("multiLine", True)
         .option("nullValue", _READ_NULL_MARKER).schema(schema).csv(path)
     )
 
 
 def read_csv_one_header(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";") -> DataFrame:
     """Read a file written by :func:`sink_csv_one_header` with a declared schema."""
-    raw = (
-        spark.read.option("header", False).option("sep", sep).option("escape", '"')
-        .option("nullValue", _READ_NULL_MARKER).schema(schema).csv(path)
+    return (
+        spark.read.option("pathGlobFilter", "part-*").option("header", False).option("sep", sep).option("escape", '"')
+        .option("multiLine", True).option("nullValue", _READ_NULL_MARKER).schema(schema).csv(path)
     )
-    return raw.where(~F.col("_metadata.file_name").startswith(HEADER_PART_PREFIX)).select(*schema.fieldNames())
 
 
 def sink_per_key(df: DataFrame, path: str, key: str, fmt: str = "parquet", mode: str = "overwrite") -> str:

@@ -20,6 +20,7 @@ from aviary.operators import atlas as atlas_ops
 from aviary.operators import observations as obs
 from aviary.operators.dimensions import materialized, sized_broadcast
 from aviary.session import is_file, job_dir, path_exists, shared_dir
+from aviary.sources.sinks import WRITE_AS_IS, read_csv_one_header, write_header
 from aviary.sources.tables import input_path, read_input
 
 MAX_FILES_PER_TRIGGER = 16
@@ -98,8 +99,8 @@ def stream_atlas_candidates(spark: SparkSession, data_dir: str, rule: str = "lit
     """Append atlas candidates to a ``;`` output as identifications arrive.
 
     The atlas side is reduced once to its (square, identifier) key table,
-    broadcast to the stream; the output folder carries one header file
-    written before the first batch.
+    broadcast to the stream. The header is a file of its own that sorts
+    before the data parts.
     """
     out, ckpt = _location(spark, f"atlas_candidates_{rule}", data_dir)
     shared_dir(spark)
@@ -112,16 +113,11 @@ def stream_atlas_candidates(spark: SparkSession, data_dir: str, rule: str = "lit
     results = observations.join(keys, on=["n", "e", "identifier"], how="inner").select(
         *schemas.ATLAS_RESULT_COLUMNS
     )
-    header = f"{out}/_header"
-    if not path_exists(spark, header):
-        spark.createDataFrame([(";".join(schemas.ATLAS_RESULT_COLUMNS),)], "value string").coalesce(1).write.text(header)
     query = (
-        results.writeStream.format("csv").option("sep", ";").option("header", False)
+        results.writeStream.format("csv").options(**WRITE_AS_IS).option("sep", ";").option("header", False)
         .option("checkpointLocation", ckpt).outputMode("append")
         .trigger(availableNow=True).start(out)
     )
     _run(query)
-    return (
-        spark.read.schema(schemas.ATLAS_RESULTS).option("sep", ";").option("escape", '"')
-        .option("nullValue", "\u0000").csv(out)
-    )
+    write_header(spark, out, schemas.ATLAS_RESULT_COLUMNS, ";")
+    return read_csv_one_header(spark, out, schemas.ATLAS_RESULTS, sep=";")

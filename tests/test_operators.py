@@ -361,8 +361,59 @@ def test_csv_binding_and_single_header_round_trip(spark, tmp_path):
     df = spark.createDataFrame(rows, "s string, x double, b boolean").repartition(3)
     out = str(tmp_path / "out")
     sink_csv_one_header(df, out, sep=";")
-    parts = sorted(p for p in os.listdir(out) if p.startswith("part-"))
+    parts = sorted(p for p in os.listdir(out) if p.endswith(".csv") and p[0] != ".")
     text = "".join(open(os.path.join(out, p), encoding="utf-8").read() for p in parts)
     assert text.splitlines()[0] == "s;x;b" and text.count("s;x;b") == 1
     back = read_csv_one_header(spark, out, df.schema, sep=";").collect()
     assert as_bag(back) == as_bag(rows)
+
+
+def test_delimited_outputs_keep_every_value(spark, tmp_path):
+    from aviary.sources.sinks import read_csv_one_header, read_csv_output, sink_csv, sink_csv_one_header
+
+    rows = [(" outer ", 1), ("two\nlines", 2), ('a "quoted"; one,', 3), ("", 4), (None, 5), ("back\\slash", 6)]
+    df = spark.createDataFrame(rows, "s string, i int").coalesce(1)
+    one, many = str(tmp_path / "one"), str(tmp_path / "many")
+    sink_csv_one_header(df, one, sep=";")
+    sink_csv(df, many)
+    assert as_bag(read_csv_one_header(spark, one, df.schema, sep=";").collect()) == as_bag(rows)
+    assert as_bag(read_csv_output(spark, many, df.schema).collect()) == as_bag(rows)
+
+
+def test_malformed_date_of_an_unidentified_recording_fails(spark):
+    recs = spark.createDataFrame([("r1", "junk")], "rec_id string, date string")
+    for field in schemas.RECORDINGS.fields:
+        if field.name not in recs.columns:
+            recs = recs.withColumn(field.name, F.lit(None).cast(field.dataType))
+    ids = spark.createDataFrame([], schemas.IDENTIFICATIONS)
+    species = spark.createDataFrame([], schemas.SPECIES_LIST)
+    with pytest.raises(Exception):
+        observations.prepare_observations(recs, ids.union(spark.createDataFrame([tuple([None] * len(ids.columns))], ids.schema).fillna({"prediction": 0.9})), species).collect()
+
+
+def test_species_maps_resume(spark, data_root, tmp_path):
+    from aviary.plans import maps
+
+    data, out = f"{data_root}/sf0.001", str(tmp_path / "maps")
+    first = as_bag(maps.species_map_export(spark, data, out).collect())
+    assert first and maps.pending_species(spark, data, out).count() == 0
+    # A run that stopped before its marks were written: one species lost half of its points.
+    slug = first[0][1]
+    marks = f"{out}/{maps.MARKS}"
+    left = maps.finished_slugs(spark, out).where(F.col("slug") != slug).collect()
+    spark.createDataFrame(left, "slug string").write.mode("overwrite").parquet(marks)
+    half = spark.read.parquet(f"{out}/slug={slug}").limit(0).collect()
+    spark.createDataFrame(half, spark.read.parquet(f"{out}/slug={slug}").schema).write.mode("overwrite").parquet(f"{out}/slug={slug}")
+    assert [r.slug for r in maps.pending_species(spark, data, out).select("slug").distinct().collect()] == [slug]
+    assert as_bag(maps.species_map_export(spark, data, out).collect()) == first
+
+
+def test_random_sample_ignores_file_splits(spark, data_root):
+    def draw(split):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        return as_bag(samples.sample_random_identifications(spark, f"{data_root}/sf0.01").collect())
+
+    try:
+        assert draw("128m") == draw("64k")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
