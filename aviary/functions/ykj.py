@@ -239,13 +239,13 @@ def _ykj_batch(lat, lon):
 def ykj_coordinates_batched(lat: str | Column = "lat", lon: str | Column = "lon") -> Column:
     """Struct ``(northing, easting)`` computed on Arrow batches with NumPy.
 
-    The fast path for large tables: one vectorised call per batch of rows,
-    and the optimizer treats the result as an opaque column, so filters on
-    grid squares never copy the transformation into other operators.
+    The fast path for large tables: one vectorised call per batch of rows.
+    It is declared nondeterministic to keep the optimizer from copying the
+    call into every filter on a grid square.
     """
     from pyspark.sql.functions import pandas_udf
 
-    udf = pandas_udf(_ykj_batch, "northing double, easting double")
+    udf = pandas_udf(_ykj_batch, "northing double, easting double").asNondeterministic()
     return udf(F.col(lat) if isinstance(lat, str) else lat, F.col(lon) if isinstance(lon, str) else lon)
 
 

@@ -18,15 +18,21 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from aviary.operators.dimensions import materialized, sized_broadcast
+from aviary.functions.polygons import clip_convex, clip_half_plane, ring_area, unite
+from aviary.operators.dimensions import fits_broadcast, materialized
 from aviary.settings import DENSITY_COUNTRY, HEX_SIZE_DEGREES
 
 SQRT3 = math.sqrt(3.0)
 # Slack for points that sit exactly on an edge, in degrees.
 EDGE_EPS = 1e-12
+# Pieces of less area (square degrees) than this are contacts, not land.
+MIN_AREA = 1e-12
 # Height of a latitude strip of the border index, in degrees.
 STRIP_DEGREES = 0.05
 
@@ -139,26 +145,30 @@ def hex_counts(points: DataFrame, grid: HexGrid, x: str = "x", y: str = "y", by:
 # ---------------------------------------------------------------- border index
 
 def border_edges(rings: DataFrame) -> DataFrame:
-    """Every edge of every ring: x1, y1, x2, y2."""
+    """Every edge of every ring: polygon_id, x1, y1, x2, y2."""
     n = F.size("ring")
     idx = F.sequence(F.lit(0), n - 1)
     pairs = F.transform(idx, lambda i: F.struct(
         F.element_at("ring", i + 1).alias("a"), F.element_at("ring", ((i + 1) % n) + 1).alias("b")
     ))
-    return rings.select(F.explode(pairs).alias("e")).select(
+    return rings.select("polygon_id", F.explode(pairs).alias("e")).select(
+        "polygon_id",
         F.col("e.a.x").alias("x1"), F.col("e.a.y").alias("y1"),
         F.col("e.b.x").alias("x2"), F.col("e.b.y").alias("y2"),
     )
 
 
 def strip_index(rings: DataFrame, strip: float = STRIP_DEGREES) -> DataFrame:
-    """Latitude strip -> list of border edges whose y-range meets the strip."""
+    """Latitude strip -> per polygon, the border edges whose y-range meets the strip."""
     edges = border_edges(rings)
     lo = F.floor(F.least("y1", "y2") / F.lit(strip)).cast("long")
     hi = F.floor(F.greatest("y1", "y2") / F.lit(strip)).cast("long")
     return (
-        edges.select(F.explode(F.sequence(lo, hi)).alias("strip"), F.struct("x1", "y1", "x2", "y2").alias("edge"))
-        .groupBy("strip").agg(F.collect_list("edge").alias("edges"))
+        edges.select(
+            "polygon_id", F.explode(F.sequence(lo, hi)).alias("strip"), F.struct("x1", "y1", "x2", "y2").alias("edge")
+        )
+        .groupBy("strip", "polygon_id").agg(F.collect_list("edge").alias("edges"))
+        .groupBy("strip").agg(F.collect_list("edges").alias("polygons"))
     )
 
 
@@ -183,17 +193,23 @@ def flag_in_land(points: DataFrame, rings: DataFrame, x: str = "x", y: str = "y"
                  strip: float = STRIP_DEGREES) -> DataFrame:
     """Add ``out``: the point is in land (shells minus holes) or on its border.
 
-    Even-odd ray casting over all rings of the country, which equals shell
-    minus holes for valid polygons; points on an edge count as inside.
+    Even-odd ray casting over the rings of each polygon gives its shell minus
+    its holes; land is the union of the polygons, which may overlap. Points on
+    an edge count as inside.
     """
-    index = sized_broadcast(strip_index(rings, strip))
+    # The index holds the edges in lists, so its size is judged by their number.
+    index = strip_index(rings, strip)
+    if fits_broadcast(border_edges(rings)):
+        index = F.broadcast(index)
     keyed = points.withColumn("strip", F.floor(F.col(y) / F.lit(strip)).cast("long"))
     joined = keyed.join(index, on="strip", how="left")
     px, py = F.col(x), F.col(y)
-    edges = F.coalesce(F.col("edges"), F.array().cast("array<struct<x1:double,y1:double,x2:double,y2:double>>"))
-    crossings = F.aggregate(edges, F.lit(0), lambda acc, e: acc + F.when(_crosses(px, py, e), 1).otherwise(0))
-    on_border = F.exists(edges, lambda e: _on_segment(px, py, e))
-    return joined.withColumn(out, (crossings % 2 == 1) | on_border).drop("strip", "edges")
+
+    def holds(edges: Column) -> Column:
+        crossings = F.aggregate(edges, F.lit(0), lambda acc, e: acc + F.when(_crosses(px, py, e), 1).otherwise(0))
+        return (crossings % 2 == 1) | F.exists(edges, lambda e: _on_segment(px, py, e))
+
+    return joined.withColumn(out, F.coalesce(F.exists("polygons", holds), F.lit(False))).drop("strip", "polygons")
 
 
 # ---------------------------------------------------------------- clipping
@@ -266,3 +282,65 @@ def clip_cells(cells: DataFrame, rings: DataFrame, grid: HexGrid) -> DataFrame:
     by_edge = near.where(touches).select("row", "col")
     touching = by_vertex.unionByName(by_edge).distinct()
     return cells.join(touching, on=["row", "col"], how="left_semi")
+
+
+def _land_in_cell(cell: np.ndarray, polygons: list[list[np.ndarray]]) -> tuple[float, list[np.ndarray]]:
+    """Area and rings of the land in one convex cell."""
+    shapes = []
+    for rings in polygons:
+        shell, *holes = (clip_convex(ring, cell) for ring in rings)
+        holes = [hole for hole in holes if ring_area(hole) > MIN_AREA]
+        area = ring_area(shell) - sum(map(ring_area, holes))
+        if area > MIN_AREA:
+            shapes.append((area, [shell, *holes]))
+    if len(shapes) > 1:
+        pieces = [ring for ring in unite([rings for _, rings in shapes]) if ring_area(ring) > 0]
+        area = sum(map(ring_area, pieces))
+        # Polygons apart from each other keep their own rings.
+        if area < sum(a for a, _ in shapes) - MIN_AREA:
+            return area, pieces
+    return sum(a for a, _ in shapes), [ring for _, rings in shapes for ring in rings]
+
+
+def cut_cells(cells: DataFrame, rings: DataFrame, grid: HexGrid) -> DataFrame:
+    """Add the shape that is left of each cell when it is cut to the land: ``area`` and closed ``rings``.
+
+    A point lies in the shape when an odd number of the rings enclose it.
+    Cells that only touch land have area 0 and no rings. The work is split by
+    grid row: each row gets its cells and the polygons that reach it.
+    """
+    half = grid.h / 2
+
+    def cut_row(cells: pd.DataFrame, land: pd.DataFrame) -> pd.DataFrame:
+        if cells.empty:
+            return pd.DataFrame()
+        polygons = []
+        middle = grid.min_y + cells["row"].iloc[0] * grid.h
+        for _, polygon in land.sort_values("ring_id").groupby("polygon_id"):
+            band = []
+            for ring in polygon["ring"]:
+                points = np.array([(p["x"], p["y"]) for p in ring], dtype=float).reshape(-1, 2)
+                points = clip_half_plane(points, 0.0, 1.0, middle + half + EDGE_EPS)
+                band.append(clip_half_plane(points, 0.0, -1.0, half - middle + EDGE_EPS))
+            polygons.append(band)
+        corners = np.array([(math.cos(math.radians(60 * k)), math.sin(math.radians(60 * k))) for k in range(6)])
+        areas, shapes = [], []
+        for row, col in zip(cells["row"], cells["col"]):
+            centre = (grid.min_x + col * 2 * grid.r + (1.5 * grid.r if row % 2 else 0.0), middle)
+            area, pieces = _land_in_cell(centre + grid.r * corners, polygons)
+            areas.append(area)
+            shapes.append([[{"x": x, "y": y} for x, y in [*ring, ring[0]]] for ring in pieces])
+        return cells.assign(area=areas, rings=shapes)
+
+    def row_of(y: Column) -> Column:
+        return (y - F.lit(grid.min_y)) / F.lit(grid.h)
+
+    ys = F.transform("ring", lambda p: p["y"])
+    # A polygon goes to a row with all its rings, so the rows follow from its outer ring.
+    reach = rings.where("ring_id = 0").select("polygon_id", F.explode(F.sequence(
+        F.floor(row_of(F.array_min(ys)) - 0.5).cast("int"), F.ceil(row_of(F.array_max(ys)) + 0.5).cast("int")
+    )).alias("row"))
+    land = rings.join(reach, on="polygon_id").select("row", "polygon_id", "ring_id", "ring")
+    point = T.StructType().add("x", "double").add("y", "double")
+    schema = T.StructType([*cells.schema.fields]).add("area", "double").add("rings", T.ArrayType(T.ArrayType(point)))
+    return cells.groupBy("row").cogroup(land.groupBy("row")).applyInPandas(cut_row, schema)

@@ -29,53 +29,6 @@ from aviary.settings import (
 _RECORDING_COLUMNS = ("user_anon", "date", "time", "rec_type", "point_count_loc", "lat", "lon", "url")
 
 
-def filter_confidence(df: DataFrame, threshold: float, inclusive: bool = True) -> DataFrame:
-    """Keep rows whose prediction meets the threshold; null and NaN never pass."""
-    test = at_least("prediction", threshold) if inclusive else above("prediction", threshold)
-    return df.where(test)
-
-
-def drop_incomplete(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Drop rows where any listed column is null (or NaN for floating columns)."""
-    cond = F.lit(True)
-    for name in columns:
-        if df.schema[name].dataType.typeName() in ("double", "float"):
-            cond = cond & is_present(name)
-        else:
-            cond = cond & F.col(name).isNotNull()
-    return df.where(cond)
-
-
-def filter_bbox(df: DataFrame, box: BoundingBox = NATIONAL_BOX) -> DataFrame:
-    """Keep rows inside the inclusive latitude/longitude box."""
-    return df.where(in_box("lat", "lon", box))
-
-
-def filter_month_range(df: DataFrame, first: int = ATLAS_FIRST_MONTH, last: int = ATLAS_LAST_MONTH) -> DataFrame:
-    return df.where(F.col("month").between(first, last))
-
-
-def filter_month_set(df: DataFrame, months: tuple[int, ...] = (5, 6, 7)) -> DataFrame:
-    return df.where(F.col("month").isin(*months))
-
-
-def filter_species(df: DataFrame, name: str, col: str = "finbif_species") -> DataFrame:
-    """Rows of one species (exact name)."""
-    return df.where(F.col(col) == F.lit(name))
-
-
-def filter_square(df: DataFrame, n: int, e: int) -> DataFrame:
-    """Rows of one national grid square."""
-    return df.where((F.col("n") == F.lit(n)) & (F.col("e") == F.lit(e)))
-
-
-def project_columns(df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None) -> DataFrame:
-    """Keep the listed columns (in that order) or drop the listed ones."""
-    if keep is not None:
-        df = df.select(*keep)
-    return df.drop(*(drop or []))
-
-
 def join_recordings(identifications: DataFrame, recordings: DataFrame) -> DataFrame:
     """Pair each identification with every recording of equal ``rec_id``.
 
@@ -110,25 +63,35 @@ def prepare_observations(
     identifications: DataFrame,
     species_list: DataFrame,
     min_confidence: float = INGEST_MIN_CONFIDENCE,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The 20-column observation fact table.
+    """The 20-column observation fact table, followed by the recordings' columns named in ``carry``.
 
     Confident identifications (prediction >= ``min_confidence``) joined to
     their recordings and to the species list, with integer date parts.
     Repeated rows on either side are kept, so pairs multiply.
     """
-    ids = filter_confidence(identifications, min_confidence).drop(*schemas.IDENTIFICATIONS_DROPPED)
+    ids = identifications.where(at_least("prediction", min_confidence)).drop(*schemas.IDENTIFICATIONS_DROPPED)
     # Dates are parsed before the join, so a malformed one fails the run even without an identification.
     year, month, day = date_parts("date")
-    recs = recordings.select("rec_id", *_RECORDING_COLUMNS, year.alias("year"), month.alias("month"), day.alias("day"))
+    recs = recordings.select("rec_id", *_RECORDING_COLUMNS, year.alias("year"), month.alias("month"), day.alias("day"), *carry)
     joined = enrich_taxon(join_recordings(ids, recs), species_list)
     return joined.select(
         *_RECORDING_COLUMNS, "year", "month", "day",
         "species", "prediction", "song_start", "rec_id", "result_id", "isseen", "isheard",
-        "finbif_species", "identifier",
+        "finbif_species", "identifier", *carry,
     )
 
 
+def gridded_observations(recordings: DataFrame, identifications: DataFrame, species_list: DataFrame) -> DataFrame:
+    """Positioned observations with their grid square, equal to ``add_grid(prepare_observations(...))``.
+
+    Every recording is projected once, before its many identifications join it.
+    """
+    observations = prepare_observations(add_grid(recordings), identifications, species_list, carry=("n", "e"))
+    return observations.where(is_present("lat") & is_present("lon"))
+
+
 def add_grid(observations: DataFrame, size: int = GRID_SQUARE_METRES) -> DataFrame:
     """Keep positioned rows and add their grid square ``n`` (northing) and ``e`` (easting).
 

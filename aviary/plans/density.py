@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aviary.operators import geo, stats
 from aviary.plans.observations import clean
 from aviary.session import shared_dir
 from aviary.settings import DENSITY_COUNTRY, HEX_SIZE_DEGREES
+from aviary.sources.sinks import store_table
 from aviary.sources.tables import read_input
 
 
@@ -28,38 +29,47 @@ def hex_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.hex_grid(rings(spark, data_dir), HEX_SIZE_DEGREES)
 
 
-def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean(spark, data_dir).withColumn("x", F.col("lon")).withColumn("y", F.col("lat"))
+def _points(observations: DataFrame) -> DataFrame:
+    return observations.withColumn("x", F.col("lon")).withColumn("y", F.col("lat"))
 
 
 def hex_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = geo.make_grid(rings(spark, data_dir))
-    return geo.hex_counts(_points(spark, data_dir).select("x", "y"), grid)
+    return geo.hex_counts(_points(clean(spark, data_dir)).select("x", "y"), grid)
 
 
 def species_hex_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = geo.make_grid(rings(spark, data_dir))
-    pts = _points(spark, data_dir).select("finbif_species", "x", "y")
+    pts = _points(clean(spark, data_dir)).select("finbif_species", "x", "y")
     return geo.hex_counts(pts, grid, by=["finbif_species"]).select("finbif_species", "row", "col", "count")
 
 
+def land_cells(observations: DataFrame, border: DataFrame) -> DataFrame:
+    """Counted cells of clean observations that touch the country."""
+    shared_dir(observations.sparkSession)
+    grid = geo.make_grid(border)
+    return geo.clip_cells(geo.hex_counts(_points(observations).select("x", "y"), grid), border, grid)
+
+
 def clip_hex_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    shared_dir(spark)
+    return land_cells(clean(spark, data_dir), rings(spark, data_dir))
+
+
+def density_cells_with_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the density map with the shape that is left when they are cut to the land."""
     border = rings(spark, data_dir)
-    grid = geo.make_grid(border)
-    counts = geo.hex_counts(_points(spark, data_dir).select("x", "y"), grid)
-    return geo.clip_cells(counts, border, grid)
+    return geo.cut_cells(clip_hex_cells(spark, data_dir), border, geo.make_grid(border))
 
 
 def point_in_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    pts = _points(spark, data_dir).select("user_anon", "finbif_species", "lat", "lon", "x", "y")
+    pts = _points(clean(spark, data_dir)).select("user_anon", "finbif_species", "lat", "lon", "x", "y")
     flagged = geo.flag_in_land(pts, rings(spark, data_dir))
     return flagged.select("user_anon", "finbif_species", "lat", "lon", "inside")
 
 
-def density_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: row statistics over unclipped points, cell statistics over clipped cells."""
-    rows = clean(spark, data_dir).agg(
+def summarise(observations: DataFrame, cells: DataFrame) -> DataFrame:
+    """One row: row statistics over clean, unclipped observations and cell statistics over clipped cells."""
+    rows = observations.agg(
         F.count(F.lit(1)).alias("observations"),
         F.count_distinct("finbif_species").alias("species"),
         F.count_distinct("user_anon").alias("users"),
@@ -68,44 +78,45 @@ def density_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("prediction").alias("prediction_mean"),
         F.stddev_samp("prediction").alias("prediction_std"),
     )
-    # The clipped-cell figures are one aggregated row over a grid of bounded size.
-    cells = clip_hex_cells(spark, data_dir).agg(
+    # The cell figures are one aggregated row over a grid of bounded size.
+    figures = cells.agg(
         F.count(F.lit(1)).alias("active_cells"),
         F.avg("count").alias("mean_cell_count"),
         F.max("count").alias("max_cell_count"),
     ).first()
     return rows.select(
         "*",
-        F.lit(cells["active_cells"]).cast("long").alias("active_cells"),
-        F.lit(cells["mean_cell_count"]).cast("double").alias("mean_cell_count"),
-        F.lit(cells["max_cell_count"]).cast("long").alias("max_cell_count"),
+        F.lit(figures["active_cells"]).cast("long").alias("active_cells"),
+        F.lit(figures["mean_cell_count"]).cast("double").alias("mean_cell_count"),
+        F.lit(figures["max_cell_count"]).cast("long").alias("max_cell_count"),
     )
 
 
+def density_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summarise(clean(spark, data_dir), clip_hex_cells(spark, data_dir))
+
+
+def _ring_text(ring: Column) -> Column:
+    return F.concat(F.lit("("), F.concat_ws(", ", F.transform(
+        ring, lambda p: F.format_string("%.6f %.6f", p["x"], p["y"]))), F.lit(")"))
+
+
 def density_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole density job as one table of report sections.
 
-    section 'cell' rows carry a clipped cell and its hexagon; 'species' and
-    'user' rows the top-10 lists; the 'summary' row the formatted text.
+    section 'cell' rows carry a clipped cell and the rings of its shape on
+    land; 'species' and 'user' rows the top-10 lists; the 'summary' row the
+    formatted text. The clean observations and the cells are stored once and
+    every section is made from them.
     """
-    shared_dir(spark)
     border = rings(spark, data_dir)
-    grid = geo.make_grid(border)
-    cells = geo.clip_cells(geo.hex_counts(_points(spark, data_dir).select("x", "y"), grid), border, grid)
-    cx = F.lit(grid.min_x) + F.col("col") * F.lit(2 * grid.r) + F.when(F.col("row") % 2 == 1, F.lit(1.5 * grid.r)).otherwise(0.0)
-    cy = F.lit(grid.min_y) + F.col("row") * F.lit(grid.h)
+    cleaned = store_table(clean(spark, data_dir), "clean_observations")
+    cells = store_table(geo.cut_cells(land_cells(cleaned, border), border, geo.make_grid(border)), "density_cells")
     cell_rows = cells.select(
         F.lit("cell").alias("section"), F.col("row").cast("int").alias("rank"),
         F.concat_ws(",", F.col("row").cast("string"), F.col("col").cast("string")).alias("key"),
-        "count",
-        F.format_string("POLYGON((%s))", F.concat_ws(", ", F.transform(
-            F.sequence(F.lit(0), F.lit(6)),
-            lambda k: F.format_string("%.6f %.6f",
-                                      cx + F.lit(grid.r) * F.cos(F.radians((k % 6) * 60)),
-                                      cy + F.lit(grid.r) * F.sin(F.radians((k % 6) * 60))),
-        ))).alias("text"),
+        "count", F.concat_ws(", ", F.transform("rings", _ring_text)).alias("text"),
     )
-    cleaned = clean(spark, data_dir)
     top_species = stats.top_k(cleaned, "finbif_species").select(
         F.lit("species").alias("section"), "rank", F.col("finbif_species").alias("key"), "count",
         F.format_string("%d. %s: %s", "rank", "finbif_species", F.format_number("count", 0)).alias("text"),
@@ -114,7 +125,7 @@ def density_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("user").alias("section"), "rank", F.col("user_anon").alias("key"), "count",
         F.format_string("%d. %s: %s", "rank", "user_anon", F.format_number("count", 0)).alias("text"),
     )
-    s = density_summary(spark, data_dir)
+    s = summarise(cleaned, cells)
     summary = s.select(
         F.lit("summary").alias("section"), F.lit(0).alias("rank"), F.lit(None).cast("string").alias("key"),
         F.col("observations").alias("count"),

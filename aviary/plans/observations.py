@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aviary.functions.columns import date_parts
 from aviary.operators import observations as obs
 from aviary.session import input_job_dir
+from aviary.settings import ATLAS_FIRST_MONTH, ATLAS_LAST_MONTH
 from aviary.sources.sinks import sink_parquet
 from aviary.sources.tables import describe_schema, read_input
 
@@ -26,7 +28,11 @@ def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gridded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared observations with a position, with their national grid square (lazy)."""
-    return obs.add_grid(prepared(spark, data_dir))
+    return obs.gridded_observations(
+        read_input(spark, data_dir, "recordings"),
+        read_input(spark, data_dir, "identifications"),
+        read_input(spark, data_dir, "species_list"),
+    )
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +42,12 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def atlas_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breeding-season, atlas-grade gridded observations (lazy)."""
-    return obs.atlas_prefilter(gridded(spark, data_dir))
+    recordings = read_input(spark, data_dir, "recordings")
+    # The month is tested before the projection, so other recordings are not projected at all.
+    in_season = recordings.where(date_parts("date")[1].between(ATLAS_FIRST_MONTH, ATLAS_LAST_MONTH))
+    return obs.atlas_prefilter(obs.gridded_observations(
+        in_season, read_input(spark, data_dir, "identifications"), read_input(spark, data_dir, "species_list")
+    ))
 
 
 def prepare_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -64,11 +64,14 @@ def unmatched_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_identifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result ids occurring more than once: rows, distinct rows, predictions and model versions.
 
-    Exact copies are collapsed first by grouping on all ten columns (nulls
-    group together, NaN equals NaN), which also pre-aggregates the skew of a
-    much-repeated result.
+    The repeated ids are found from that column alone, so only their rows are
+    shuffled with all columns. Exact copies are then collapsed by grouping on
+    all ten columns (nulls group together, NaN equals NaN), which also
+    pre-aggregates the skew of a much-repeated result.
     """
     ids = read_input(spark, data_dir, "identifications")
+    repeated = ids.groupBy(F.col("result_id").alias("_repeated")).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    ids = ids.join(repeated, F.col("result_id").eqNullSafe(F.col("_repeated")), "left_semi")
     exact = ids.groupBy(*ids.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_result = exact.groupBy("result_id").agg(
         F.sum("_copies").alias("rows"),
@@ -76,7 +79,7 @@ def duplicate_identifications(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(F.when(is_present("prediction"), F.col("prediction"))).alias("predictions"),
         F.count_distinct("model_version").alias("model_versions"),
     )
-    return per_result.where(F.col("rows") > 1).select(
+    return per_result.select(
         "result_id", F.col("rows").cast("long"), "distinct_rows", "predictions", "model_versions"
     )
 

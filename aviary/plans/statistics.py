@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from aviary.functions.columns import in_box, slug
 from aviary.operators import stats
 from aviary.operators.atlas import name_lookup
-from aviary.operators.dimensions import join_dimension
+from aviary.operators.dimensions import join_dimension, materialized
 from aviary.plans.observations import clean, gridded, prepared
-from aviary.session import input_job_dir
+from aviary.session import input_job_dir, shared_dir
 from aviary.sources.sinks import sink_csv, sink_per_key, store_table
 from aviary.sources.tables import read_input
 from aviary.settings import ATLAS_MIN_CONFIDENCE, SUMMER_MONTHS
@@ -64,9 +64,17 @@ def approx_confidence_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepared(spark, data_dir).where(F.col("user_anon").isNotNull()).groupBy("user_anon").agg(
+    """Recordings, observations, species and active months per user.
+
+    Equal combinations are counted first: several distinct counts make
+    Spark copy every row, and this way it copies the smaller table.
+    """
+    parts = prepared(spark, data_dir).where(F.col("user_anon").isNotNull()).groupBy(
+        "user_anon", "rec_id", "finbif_species", "year", "month"
+    ).agg(F.count(F.lit(1)).alias("rows"))
+    return parts.groupBy("user_anon").agg(
         F.count_distinct("rec_id").alias("recordings"),
-        F.count(F.lit(1)).alias("observations"),
+        F.sum("rows").alias("observations"),
         F.count_distinct("finbif_species").alias("species"),
         F.count_distinct("year", "month").alias("months"),
     )
@@ -101,16 +109,17 @@ def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.dense_profile(df, "finbif_species", "hour", 0, 23, "hour")
 
 
-def monthly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepared(spark, data_dir).where(
+def monthly_counts(observations: DataFrame) -> DataFrame:
+    """Observations with a user per species and month (1..12), zeros filled."""
+    rows = observations.where(
         F.col("user_anon").isNotNull() & F.col("finbif_species").isNotNull() & F.col("month").isNotNull()
     )
+    return stats.dense_profile(rows, "finbif_species", "month", 1, 12, "month")
 
 
 def monthly_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Observations per species and month (1..12), zeros filled; one output per species slug."""
-    profile = stats.dense_profile(monthly_rows(spark, data_dir), "finbif_species", "month", 1, 12, "month")
-    profile = store_table(profile, "monthly_profile")
+    profile = store_table(monthly_counts(prepared(spark, data_dir)), "monthly_profile")
     path = out_dir or input_job_dir(spark, "monthly_profiles", data_dir)
     sink_per_key(profile.withColumn("slug", slug("finbif_species")), path, "slug", fmt="csv")
     return profile
@@ -175,14 +184,19 @@ def identifiers_without_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ species maps
 
-def species_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_points(observations: DataFrame) -> DataFrame:
     """Summer points inside the box per species, with each species' total before null users drop."""
-    df = prepared(spark, data_dir).where(
+    shared_dir(observations.sparkSession)
+    df = observations.where(
         F.col("finbif_species").isNotNull() & F.col("month").isin(*SUMMER_MONTHS) & in_box("lat", "lon")
     ).select("finbif_species", "user_anon", "lat", "lon", "month")
     totals = df.groupBy("finbif_species").agg(F.count(F.lit(1)).alias("observation_count"))
-    # One row per species: broadcast after a size check, so the points are never shuffled by species.
-    return join_dimension(df.where(F.col("user_anon").isNotNull()), totals, "finbif_species", "inner").select(
+    # One row per species, stored once: broadcast after a size check, so the points are never shuffled by species.
+    return join_dimension(df.where(F.col("user_anon").isNotNull()), materialized(totals), "finbif_species", "inner").select(
         "finbif_species", slug("finbif_species").alias("slug"), "user_anon", "lat", "lon", "month",
         "observation_count",
     )
+
+
+def species_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return map_points(prepared(spark, data_dir))

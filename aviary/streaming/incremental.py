@@ -109,7 +109,11 @@ def stream_atlas_candidates(spark: SparkSession, data_dir: str, rule: str = "lit
         read_input(spark, data_dir, "expectations"),
         atlas_ops.name_lookup(read_input(spark, data_dir, "bird_names")), rule,
     )))
-    observations = obs.atlas_prefilter(obs.add_grid(prepared_stream(spark, data_dir)))
+    observations = obs.atlas_prefilter(obs.gridded_observations(
+        read_input(spark, data_dir, "recordings"),
+        identification_stream(spark, data_dir),
+        read_input(spark, data_dir, "species_list"),
+    ))
     results = observations.join(keys, on=["n", "e", "identifier"], how="inner").select(
         *schemas.ATLAS_RESULT_COLUMNS
     )
