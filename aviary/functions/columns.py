@@ -57,6 +57,13 @@ def date_parts(date: str | Column = "date") -> tuple[Column, Column, Column]:
     return year, month, day
 
 
+def calendar_date(year: str | Column, month: str | Column, day: str | Column) -> Column:
+    """The date of three integers, or null when the calendar (years 1 to 9999) has no such day."""
+    year, month, day = _col(year), _col(month), _col(day)
+    first = F.when(year.between(1, 9999) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+    return F.when(day.between(1, F.day(F.last_day(first))), F.date_add(first, day - 1))
+
+
 def slug(c: str | Column) -> Column:
     """File-safe name: each character outside ASCII letters and digits becomes ``_``."""
     return F.regexp_replace(_col(c), r"[^a-zA-Z0-9]", "_")

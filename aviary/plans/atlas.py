@@ -122,6 +122,41 @@ def atlas_new_species_per_square(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def square_candidate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review sheet: every listed square with its candidate species and the best observation of each.
+
+    Observations are reduced to one row per square and species before they
+    meet the atlas tables, so a square's list is no longer than the species list.
+    """
+    d = _dims(spark, data_dir)
+    names = ops.name_lookup(d["bird_names"])
+    keys = ops.atlas_keys(d["squares"], d["square_docs"], d["expectations"], names, "literal", distinct_squares=True)
+    # The review shows expectations as stored, not rounded as in the results.
+    keys = keys.select("n", "e", "identifier", "finnish_name").join(
+        ops.plausible_species(d["expectations"], names), on=["n", "e", "identifier", "finnish_name"])
+    best = (
+        atlas_input(spark, data_dir).where(F.col("identifier").isNotNull()).groupBy("n", "e", "identifier")
+        .agg(F.min(F.struct((-F.col("prediction")).alias("rank"), "result_id")).alias("best"),
+             F.count(F.lit(1)).alias("observations"))
+    )
+    entry = F.struct(
+        "best.rank", "identifier", "finnish_name", (-F.col("best.rank")).alias("best_prediction"), "expectation",
+        "observations", "best.result_id",
+    )
+    found = best.join(_bounded(keys), on=["n", "e", "identifier"]).groupBy("n", "e").agg(
+        F.transform(F.sort_array(F.collect_list(entry)), lambda x: x.dropFields("rank")).alias("candidates"))
+    listed = d["squares"].select(F.col("ykj_n").alias("n"), F.col("ykj_e").alias("e")).distinct()
+    documents = ops.square_metadata(d["square_docs"]).select(
+        "n", "e", F.lit(True).alias("has_document"), F.col("name").alias("square_name"))
+    none = F.array().cast(found.schema["candidates"].dataType)
+    return (
+        listed.join(documents, on=["n", "e"], how="left").join(found, on=["n", "e"], how="left")
+        .withColumn("candidates", F.coalesce("candidates", none))
+        .select("n", "e", F.coalesce("has_document", F.lit(False)).alias("has_document"), "square_name",
+                F.size("candidates").alias("species"), "candidates")
+    )
+
+
 def candidates_per_association_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate observations per bird association area, with squares and species involved."""
     d = _dims(spark, data_dir)

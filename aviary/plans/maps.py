@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from aviary.plans.statistics import species_map_points
 from aviary.session import input_job_dir, path_exists
+from aviary.sources.sinks import store_table
 
 #: Below the output folder; the underscore hides it from readers of the points.
 MARKS = "_finished"
@@ -40,21 +41,36 @@ def pending_species(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return pending_points(spark, data_dir, out_dir or maps_dir(spark, data_dir)).select("finbif_species", "slug").distinct()
 
 
-def species_map_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def resume_map_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each pending species' summer points to ``out_dir/slug=<slug>/`` and report all that is stored.
 
-    One row per species: slug, its observation count (before null users were
-    dropped) and the number of points. Finished slugs are left untouched.
+    One row per species: its slug, whether this run wrote or skipped it, its
+    observation count (before null users were dropped), the points that this
+    run wrote and those stored. Finished slugs are left untouched.
     """
     path = out_dir or maps_dir(spark, data_dir)
-    todo = pending_points(spark, data_dir, path).select(
+    # Stored, because this run adds marks of its own.
+    finished = store_table(finished_slugs(spark, path), "finished_slugs")
+    todo = species_map_points(spark, data_dir).join(finished, on="slug", how="left_anti").select(
         "finbif_species", "user_anon", "lat", "lon", "month", "observation_count", "slug"
     )
     # Dynamic: only the slugs of this run are replaced, half-written ones among them.
     todo.sortWithinPartitions("slug").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slug").parquet(path)
     points = spark.read.schema(todo.schema).parquet(path)
-    fresh = points.select("slug").distinct().join(finished_slugs(spark, path), on="slug", how="left_anti")
+    stored = store_table(points.groupBy("finbif_species", "slug").agg(
+        F.max("observation_count").alias("observation_count"), F.count(F.lit(1)).alias("points_stored")
+    ), "stored_maps")
+    fresh = stored.select("slug").distinct().join(finished, on="slug", how="left_anti")
     fresh.write.mode("append").parquet(f"{path}/{MARKS}")
-    return points.groupBy("finbif_species", "slug").agg(
-        F.max("observation_count").alias("observation_count"), F.count(F.lit(1)).alias("points")
+    skipped = F.col("skipped").isNotNull()
+    return stored.join(finished.withColumn("skipped", F.lit(True)), on="slug", how="left").select(
+        "finbif_species", "slug", F.when(skipped, "skipped").otherwise("written").alias("status"), "observation_count",
+        F.when(skipped, 0).otherwise(F.col("points_stored")).cast("long").alias("points_written"), "points_stored",
+    )
+
+
+def species_map_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Species, slug, observation count and stored points after :func:`resume_map_export`."""
+    return resume_map_export(spark, data_dir, out_dir).select(
+        "finbif_species", "slug", "observation_count", F.col("points_stored").alias("points")
     )

@@ -577,3 +577,79 @@ SELECT bird_association_area, count(DISTINCT (n, e)) AS squares, count(*) AS can
 FROM (""" + ATLAS_CANDIDATES_SQL + """) c
 GROUP BY bird_association_area
 """
+
+# Prepared observations of a species on a real calendar day.
+_DATED = _PREPARED + """
+, dated AS (
+  SELECT *, try_cast(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS event_date FROM prepared
+)
+"""
+
+SPECIES_SEASON_DATES_SQL = _DATED + """
+, ranked AS (
+  SELECT finbif_species, year, event_date, count(*) OVER s AS total,
+         row_number() OVER (PARTITION BY finbif_species, year ORDER BY event_date) AS place
+  FROM dated WHERE finbif_species IS NOT NULL AND event_date IS NOT NULL
+  WINDOW s AS (PARTITION BY finbif_species, year)
+)
+SELECT finbif_species, year, count(*) AS observations, count(DISTINCT event_date) AS days, min(event_date) AS first_date,
+       min(event_date) FILTER (WHERE 100 * place >= 5 * total) AS early_date,
+       min(event_date) FILTER (WHERE 100 * place >= 50 * total) AS median_date,
+       min(event_date) FILTER (WHERE 100 * place >= 95 * total) AS late_date, max(event_date) AS last_date
+FROM ranked GROUP BY finbif_species, year
+"""
+
+SPECIES_REPORTING_RATES_SQL = _PREPARED + """
+, efforts AS (
+  SELECT CAST(split_part(date, '-', 1) AS INTEGER) AS year, CAST(split_part(date, '-', 2) AS INTEGER) AS month,
+         count(DISTINCT rec_id) AS recordings
+  FROM recordings WHERE date IS NOT NULL GROUP BY ALL
+), species AS (
+  SELECT DISTINCT finbif_species FROM prepared WHERE finbif_species IS NOT NULL
+)
+SELECT s.finbif_species, e.year, e.month, any_value(e.recordings) AS recordings,
+       count(DISTINCT p.rec_id) AS with_species, count(DISTINCT p.rec_id) / any_value(e.recordings) AS rate
+FROM species s CROSS JOIN efforts e
+LEFT JOIN prepared p ON p.finbif_species = s.finbif_species AND p.year = e.year AND p.month = e.month
+WHERE e.month BETWEEN 1 AND 12
+GROUP BY s.finbif_species, e.year, e.month
+"""
+
+CONFIDENCE_RULE_RELIABILITY_SQL = _PREPARED + """
+, rules AS (
+  SELECT finbif_species, isseen, isheard, unnest(['preparation', 'statistics', 'atlas']) AS rule,
+         unnest([prediction >= 0.7, prediction > 0.9, prediction >= 0.95]) AS passes
+  FROM prepared WHERE finbif_species IS NOT NULL
+)
+SELECT finbif_species, rule, count(*) FILTER (WHERE passes) AS observations,
+       count(*) FILTER (WHERE passes AND coalesce(isseen, isheard) IS NOT NULL) AS noted,
+       count(*) FILTER (WHERE passes AND (isseen OR isheard)) AS confirmed,
+       count(*) FILTER (WHERE passes AND (isseen OR isheard))
+         / nullif(count(*) FILTER (WHERE passes AND coalesce(isseen, isheard) IS NOT NULL), 0) AS share
+FROM rules GROUP BY finbif_species, rule
+"""
+
+CONFUSED_SPECIES_PAIRS_SQL = _PREPARED + """
+, found AS (
+  SELECT DISTINCT rec_id, song_start, finbif_species AS name FROM prepared
+  WHERE finbif_species IS NOT NULL AND rec_id IS NOT NULL AND song_start IS NOT NULL AND NOT isnan(song_start)
+), totals AS (
+  SELECT name, count(*) AS moments FROM found GROUP BY name
+)
+SELECT a.name AS species_a, b.name AS species_b, count(*) AS shared, count(DISTINCT a.rec_id) AS recordings,
+       any_value(ta.moments) AS moments_a, any_value(tb.moments) AS moments_b
+FROM found a JOIN found b ON a.rec_id = b.rec_id AND a.song_start = b.song_start AND a.name < b.name
+JOIN totals ta ON ta.name = a.name JOIN totals tb ON tb.name = b.name
+GROUP BY a.name, b.name
+"""
+
+OCCURRENCE_EXPORT_SQL = _DATED + """
+SELECT rec_id, finbif_species, identifier, min(event_date) AS event_date, min(user_anon) AS user_anon,
+       min(time) AS time, min(lat) AS lat, min(lon) AS lon, count(DISTINCT result_id) AS detections,
+       max(prediction) AS best_prediction
+FROM dated
+WHERE user_anon IS NOT NULL AND finbif_species IS NOT NULL AND prediction > 0.9 AND NOT isnan(lat) AND NOT isnan(lon)
+  AND lat BETWEEN 59.719384 AND 70.095071 AND lon BETWEEN 19.032174 AND 31.587662
+  AND identifier IS NOT NULL AND event_date IS NOT NULL
+GROUP BY rec_id, finbif_species, identifier
+"""
