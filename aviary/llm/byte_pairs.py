@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import re
 import struct
+import unicodedata
 from functools import lru_cache
 
 import numpy as np
@@ -30,6 +31,7 @@ from pyspark.sql.types import BinaryType, StringType
 WORDS = regex.compile(r""" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: The same for texts that are all ASCII, which it splits in less time.
 ASCII_WORDS = re.compile(r""" ?[A-Za-z]+|'(?:[stmd]|re|ve|ll)| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+""")
+SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Words that a task remembers before it starts anew.
 MAX_KNOWN_WORDS = 300_000
 PIECE_CHARS = 1_000_000
@@ -43,6 +45,30 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+@lru_cache(maxsize=1)
+def short_words() -> re.Pattern:
+    """WORDS for texts without characters above U+FFFF, with the classes as plain sets, which takes less time."""
+    def members(kind: str) -> str:
+        codes = [c for c in range(0x10000) if unicodedata.category(chr(c))[0] == kind]
+        starts = [c for c, before in zip(codes, [-2, *codes]) if c != before + 1]
+        ends = [c for c, after in zip(codes, [*codes[1:], -2]) if c != after - 1]
+        return "".join(f"\\u{a:04x}-\\u{b:04x}" for a, b in zip(starts, ends))
+
+    letters, numbers = members("L"), members("N")
+    return re.compile(
+        rf" ?[{letters}]+|'(?:[stmd]|re|ve|ll)| ?[{numbers}]+| ?[^{SPACES}{letters}{numbers}]+"
+        rf"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
+    )
+
+
+def split_words(text: str) -> list[str]:
+    if text.isascii():
+        return ASCII_WORDS.findall(text)
+    if len(text.encode("utf-16-le", "surrogatepass")) == 2 * len(text):
+        return short_words().findall(text)
+    return WORDS.findall(text)
+
+
 class Vocabulary:
     """Merges, tokens and special tokens of a byte-level vocabulary file, given as its JSON text."""
 
@@ -58,6 +84,13 @@ class Vocabulary:
         self.tokens = {i: bytes(alphabet[c] for c in token) for token, i in numbers.items()}
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.tokens |= {i: token.encode() for token, i in self.special.items()}
+        # All tokens in one array; numbers without a token have length -1.
+        self.token_bytes = np.frombuffer(b"".join(self.tokens.values()), np.uint8)
+        self.token_sizes = np.full(max(self.tokens) + 1, -1)
+        self.token_starts = np.zeros(max(self.tokens) + 1, np.int64)
+        sizes = np.fromiter(map(len, self.tokens.values()), np.int64, len(self.tokens))
+        self.token_sizes[list(self.tokens)] = sizes
+        self.token_starts[list(self.tokens)] = np.cumsum(sizes) - sizes
         self.byte_ids = np.zeros(256, np.int64)
         for char, byte in alphabet.items():
             self.byte_ids[byte] = numbers[char]
@@ -73,6 +106,15 @@ class Vocabulary:
         place = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
         return np.where(self.pair_keys[place] == keys, self.pair_ranks[place], NO_RANK)
 
+    def text_of(self, packed: bytes) -> str:
+        """The text of packed ids; bytes that are no UTF-8 become U+FFFD."""
+        ids = np.frombuffer(packed, "<u4")
+        sizes = self.token_sizes[ids]
+        if (sizes < 0).any():
+            raise ValueError("ids that are not in the vocabulary")
+        shift = self.token_starts[ids] - np.cumsum(sizes) + sizes
+        return self.token_bytes[np.arange(sizes.sum()) + np.repeat(shift, sizes)].tobytes().decode("utf-8", "replace")
+
     def merge_words(self, words: list[bytes]) -> list[bytes]:
         """Packed token ids of each (non-empty) word."""
         out = [b""] * len(words)
@@ -127,11 +169,10 @@ class Encoder:
         self.known = dict(self.special)
 
     def words(self, text: str) -> list:
-        split = ASCII_WORDS.findall if text.isascii() else WORDS.findall
-        if not self.special or not any(token in text for token in self.vocabulary.special):
-            return split(text)
+        if not any(token in text for token in self.vocabulary.special):
+            return split_words(text)
         parts = self.vocabulary.cut.split(text)
-        return [w for i, part in enumerate(parts) for w in ([(part,)] if i % 2 else split(part))]
+        return [w for i, part in enumerate(parts) for w in ([(part,)] if i % 2 else split_words(part))]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""
@@ -185,8 +226,7 @@ def decode(source: str):
 
     @F.arrow_udf(StringType())
     def text_of(packed: pa.Array) -> pa.Array:
-        token = encoder_of(source).vocabulary.tokens.__getitem__
-        ids = (np.frombuffer(value.as_py() or b"", "<u4").tolist() for value in packed)
-        return pa.array([b"".join(map(token, own)).decode("utf-8", "replace") for own in ids], pa.string())
+        text = encoder_of(source).vocabulary.text_of
+        return pa.array([text(value.as_py() or b"") for value in packed], pa.string())
 
     return text_of
