@@ -22,8 +22,10 @@ Each task merges equal segments of its own before anything is shuffled. An
 anchor with more than ``MAX_SEGMENTS`` different segments is dealt out by the
 single strings instead, so no group grows with the corpus.
 
-Ids are integers. Rows without an id, or whose id occurs more than once,
-aren't compared and stay whole. A null text counts as an empty one.
+Ids are integers. Rows without an id aren't compared and stay whole. Rows
+equal in id and text are one document and lose the same bytes; different
+texts of one id count as documents of their own, in the order of their
+digests. A null text counts as an empty one.
 """
 
 from __future__ import annotations
@@ -340,13 +342,25 @@ def cut(length: int):
     return cut_texts
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """The different ``rows`` (doc_id, text, digest), with a ``number`` that sorts them by id and digest."""
+    different = rows.where("doc_id is not null").dropDuplicates(["doc_id", "digest"])
+    # The sorted partitions follow on one another, and so do the numbers dealt in them.
+    return stored(different.orderBy("doc_id", "digest").withColumn("number", F.monotonically_increasing_id()), "numbered")
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, **options) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans (removed runs) and kept (the bytes that are left) of every document."""
     rows = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    shared = rows.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id").checkpoint()
-    compared = rows.where("doc_id is not null")
-    compared = compared if shared.isEmpty() else compared.join(shared, "doc_id", "left_anti")
+    compared, key = rows.where("doc_id is not null"), ["doc_id"]
+    shared = not compared.groupBy("doc_id").count().where("count > 1").isEmpty()
+    if shared:
+        rows, key = rows.withColumn("digest", F.sha2(F.col("text").cast("binary"), 256)), ["doc_id", "digest"]
+        different = numbered(rows)
+        compared = different.select(F.col("number").alias("doc_id"), "text")
     ranges = repeated_ranges(compared, length, **options)
     by_doc = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "last")).alias("ranges"))
-    joined = rows.join(by_doc, "doc_id", "left")
+    if shared:
+        by_doc = by_doc.withColumnRenamed("doc_id", "number").join(different.drop("text"), "number").drop("number")
+    joined = rows.join(by_doc, key, "left")
     return joined.select("doc_id", cut(length)(F.col("text").cast("binary"), "ranges").alias("c")).select("doc_id", "c.*")

@@ -85,14 +85,32 @@ def test_repeated_passages(spark):
         assert all(r.n_bytes - r.n_removed == len(r.kept) for r in left)
 
 
-def test_rows_without_an_own_id_stay_whole(spark):
+def test_rows_that_share_an_id_are_compared_too(spark):
     text = "the same passage in every row, and long enough to count"
     table = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text), (3, text)], "doc_id bigint, text string")
     left = sorted((r.doc_id or 0, len(r.kept)) for r in repeats.remove_repeats(table, 30, gram=8).collect())
-    assert left == [(0, len(text)), (1, len(text)), (1, len(text)), (2, len(text)), (3, 0)]
+    assert left == [(0, len(text)), (1, len(text)), (1, len(text)), (2, 0), (3, 0)]
     assert repeats.remove_repeats(table.limit(0)).count() == 0
 
 
+def test_a_table_loaded_twice_loses_the_same_passages(spark):
+    rng = random.Random(9)
+    pool = ["".join(rng.choice("abcé \n") for _ in range(rng.randrange(20, 70))) for _ in range(9)]
+    docs = [(i - 40, "".join(rng.choice([*pool, str(rng.random())]) for _ in range(rng.randrange(0, 7)))) for i in range(80)]
+    expected = kept_bytes(docs, 30)
+    table = spark.createDataFrame(docs * 2, "doc_id bigint, text string").repartition(5)
+    left = repeats.remove_repeats(table, 30, gram=8).collect()
+    assert sorted((r.doc_id, bytes(r.kept)) for r in left) == sorted([*expected.items()] * 2)
+
+
+def test_different_texts_of_one_id_keep_a_shared_passage_once(spark):
+    passage = "a passage that both versions of the page hold in full"
+    table = spark.createDataFrame([(1, passage + " old"), (1, "new " + passage), (2, passage)], "doc_id bigint, text string")
+    left = repeats.remove_repeats(table, 30, gram=8).collect()
+    assert sum(passage.encode() in bytes(r.kept) for r in left) == 1
+    assert [len(r.kept) for r in left if r.doc_id == 2] == [0]
+
+
 def fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", lower(text))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
