@@ -18,7 +18,8 @@ times, so three steps find the few that need it:
    polynomial hashes, so a comparison takes a few steps whatever the length.
    Equal neighbours in that order are compared byte by byte before they count.
 
-Each task merges equal segments of its own before anything is shuffled. An
+Each task merges equal segments of its own before anything is shuffled, after
+comparing their bytes; across tasks they meet by a cryptographic digest. An
 anchor with more than ``MAX_SEGMENTS`` different segments is dealt out by the
 single strings instead, so no group grows with the corpus.
 
@@ -32,6 +33,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -44,11 +46,12 @@ from aviary.llm.storage import stored
 LENGTH = 100
 GRAM = 20
 MAX_SEGMENTS = 2_000
+DIGEST_BYTES = 16
 CHUNK_BYTES = 2_000_000
 #: Odd, so that each has an inverse modulo 2**64; the second serves after a collision.
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 
-SEGMENT_TYPE = "anchor bigint, segment bigint, doc_id bigint, start bigint, shape bigint"
+SEGMENT_TYPE = "anchor bigint, segment binary, doc_id bigint, start bigint, shape bigint"
 RANGE_TYPE = StructType([StructField("start", LongType()), StructField("last", LongType())])
 FOUND_TYPE = ArrayType(StructType([StructField("doc_id", LongType()), *RANGE_TYPE.fields]))
 
@@ -108,10 +111,11 @@ def segments_of(ids: np.ndarray, texts: list[bytes], length: int, gram: int) ->
     ids, texts = ids[order], [texts[i] for i in order.tolist()]
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     begins = np.cumsum(sizes) - sizes
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    nothing = np.zeros(0, np.int64)
+    joined = b"".join(texts)
+    data = np.frombuffer(joined, np.uint8)
+    nothing = dict.fromkeys(("anchor", "doc_id", "start", "shape"), np.zeros(0, np.int64)) | {"segment": pa.array([], pa.binary())}
     if len(data) < length:
-        return dict.fromkeys(("anchor", "segment", "doc_id", "start", "shape"), nothing)
+        return nothing
     hashes = PrefixHashes(data)
     grams = mixed(hashes.of(np.arange(len(data) - gram + 1), gram))
     place_bits = np.uint64(int(len(data)).bit_length())
@@ -125,21 +129,25 @@ def segments_of(ids: np.ndarray, texts: list[bytes], length: int, gram: int) ->
     change[1:] = (anchors[1:] != anchors[:-1]) | (owner[1:] != owner[:-1]) | ~whole[:-1]
     start = np.flatnonzero(change & whole)
     if not len(start):
-        return dict.fromkeys(("anchor", "segment", "doc_id", "start", "shape"), nothing)
+        return nothing
     # The strings of a segment end where the next begins or the document's last string is.
     last = np.minimum(np.append(start[1:], len(data)) - 1, (begins + sizes)[owner[start]] - length)
     at, doc = anchors[start], owner[start]
     content = mixed(hashes.of(start, last - start + length)) + (last - start).astype(np.uint64)
     first = np.unique(content, return_index=True, return_inverse=True)
-    repeat = first[1][first[2]] != np.arange(len(start))
+    earlier = first[1][first[2]]
+    repeat = earlier != np.arange(len(start))
+    # Equal hashes alone don't make a repeat.
+    places = zip(*(a[repeat].tolist() for a in (start, last + length, start[earlier], last[earlier] + length)))
+    repeat[repeat] = [joined[a:b] == joined[c:d] for a, b, c, d in places]
     low = start - begins[doc]
     shape = (at - start) << 16 | (last - start)
     docs, begin, end = joined_ranges(ids[doc[repeat]], low[repeat], (last - begins[doc])[repeat])
     kept = ~repeat
-    blank = pa.nulls(len(docs), pa.int64())
+    digests = [blake2b(joined[a:b], digest_size=DIGEST_BYTES).digest() for a, b in zip(start[kept].tolist(), (last + length)[kept].tolist())]
     return {
-        "anchor": pa.concat_arrays([pa.array(grams[at[kept]].view(np.int64)), blank]),
-        "segment": pa.concat_arrays([pa.array(content[kept].view(np.int64)), blank]),
+        "anchor": pa.concat_arrays([pa.array(grams[at[kept]].view(np.int64)), pa.nulls(len(docs), pa.int64())]),
+        "segment": pa.array(digests + [None] * len(docs), pa.binary()),
         "doc_id": np.concatenate([ids[doc[kept]], docs]),
         "start": np.concatenate([low[kept], begin]),
         "shape": np.concatenate([shape[kept], end - begin]),

@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import xxhash
 
 from aviary.llm import decontaminate, repeats, simhash
@@ -111,6 +112,18 @@ def test_different_texts_of_one_id_keep_a_shared_passage_once(spark):
     assert [len(r.kept) for r in left if r.doc_id == 2] == [0]
 
 
+def test_segments_with_colliding_hashes_are_no_repeats(monkeypatch):
+    class Colliding(repeats.PrefixHashes):
+        def of(self, start, length):
+            return super().of(start, length) if np.isscalar(length) else np.zeros(len(start), np.uint64)
+
+    monkeypatch.setattr(repeats, "PrefixHashes", Colliding)
+    texts = [b"one text of thirty characters.", b"another, just as long as that.", b"one text of thirty characters."]
+    found = repeats.segments_of(np.arange(3), texts, 30, 8)
+    assert [(d, a is None) for d, a in zip(found["doc_id"].tolist(), found["anchor"].to_pylist())] == [(0, False), (1, False), (2, True)]
+    assert len(set(found["segment"].to_pylist()[:2])) == 2
+
+
 def fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", lower(text))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
