@@ -4,8 +4,8 @@ Each task cuts its documents into shards of bounded size and sorts the
 suffixes of a shard, word by word. Every suffix of every benchmark item is
 then looked up by binary search: the suffixes that begin with the same words
 lie side by side, and the range narrows with each further word until nothing
-is left. That gives the longest verbatim match of the suffix and all of its
-places. Suffixes that can't hold a match (a word that no item has comes too
+is left. That gives every place where the suffix's first window occurs, and
+how far the verbatim match goes on there. Suffixes that can't hold a match (a word that no item has comes too
 soon) are left out before the sort.
 
 A window is ``WINDOW_WORDS`` consecutive words of an item; an item of fewer
@@ -122,23 +122,27 @@ def first_not_below(words, order, low, high, depth, wanted):
 
 
 def look_up(words: np.ndarray, order: np.ndarray, queries: Queries):
-    """For every benchmark suffix: the range of its window's places in ``order``, and of its longest match with the length."""
+    """For every benchmark suffix the range of its window's places in ``order``; and these places once more, as ranges with the length of their match."""
     count = len(queries.starts)
     low, high = np.zeros(count, np.int64), np.full(count, len(order))
     window_range = np.zeros((count, 2), np.int64)
-    longest = np.zeros((count, 3), np.int64)
+    ended = [np.zeros((0, 3), np.int64)]
     active, depth = np.arange(count), 0
     while len(active):
         wanted = queries.words[queries.starts[active] + depth]
-        active, wanted = active[wanted > 0], wanted[wanted > 0]
-        lower = first_not_below(words, order, low[active], high[active], depth, wanted)
-        upper = first_not_below(words, order, lower, high[active], depth, wanted + 1)
+        begin, end = low[active], high[active]
+        # No place goes on where the item ends.
+        lower, upper, more = begin.copy(), begin.copy(), wanted > 0
+        lower[more] = first_not_below(words, order, begin[more], end[more], depth, wanted[more])
+        upper[more] = first_not_below(words, order, lower[more], end[more], depth, wanted[more] + 1)
+        for a, b in ((begin, lower), (upper, end)):
+            matched = (a < b) & (queries.windows[active] <= depth)
+            ended.append(np.column_stack([a[matched], b[matched], np.full(matched.sum(), depth)]))
         low[active], high[active] = lower, upper
         active, depth = active[lower < upper], depth + 1
         full = active[queries.windows[active] == depth]
         window_range[full] = np.column_stack([low[full], high[full]])
-        longest[active] = np.column_stack([low[active], high[active], np.full(len(active), depth)])
-    return window_range, longest
+    return window_range, np.concatenate(ended)
 
 
 def spread(ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,7 +177,7 @@ def match_shard(texts: list[bytes | None], queries: Queries) -> list[dict]:
     short = words[used]
     short_starts = np.searchsorted(used, starts)
     order = suffix_array(short, short_starts, int(runs.max()))
-    window_range, longest = look_up(short, order, queries)
+    window_range, lengths = look_up(short, order, queries)
 
     owner, place = spread(window_range)
     at = used[order[place]]
@@ -190,11 +194,10 @@ def match_shard(texts: list[bytes | None], queries: Queries) -> list[dict]:
     for doc, item in np.unique(np.column_stack([docs, queries.items[owner]]), axis=0).tolist():
         out[doc]["item_ids"].append(queries.ids[item])
 
-    whole = np.flatnonzero(longest[:, 2] >= queries.windows)
-    owner, place = spread(longest[whole, :2])
+    owner, place = spread(lengths[:, :2])
     docs = np.searchsorted(doc_starts, used[order[place]], "right") - 1
     top = np.zeros(len(texts), np.int64)
-    np.maximum.at(top, docs, longest[whole[owner], 2])
+    np.maximum.at(top, docs, lengths[owner, 2])
     for doc in np.flatnonzero(top).tolist():
         out[doc]["longest"] = int(top[doc])
     return out

@@ -60,6 +60,14 @@ def test_longest_match_goes_beyond_the_window(spark):
     assert longest == {1: len(item[:80].rsplit(" ", 1)[0].split()), 2: 0}
 
 
+def test_longest_match_of_full_and_partial_copies_in_one_shard():
+    item = [f"t{i}" for i in range(30)]
+    parts = [item, item[:12], item[:9], [*item[:20], "t3"], item[5:17], ["t0", *item[:15], "t0"]]
+    queries = decontaminate.build_queries([("1", " ".join(item).encode())])
+    together = decontaminate.match_shard([" ".join(p).encode() for p in parts], queries)
+    assert [m["longest"] for m in together] == [30, 12, 0, 20, 12, 15]
+
+
 def kept_bytes(docs, length):
     seen, out = set(), {}
     for doc_id, text in sorted(docs):
