@@ -15,9 +15,9 @@ non-ASCII characters, compared after lower-casing A to Z.
 The benchmark goes to the tasks in blocks of at most about
 ``MAX_BLOCK_BYTES``; a larger one takes several passes over the documents.
 
-Nulls: a null text has no words, on either side; items with a null id are
-not searched for. Items that share an id count as one. An empty benchmark
-hits nothing.
+Nulls: a null text has no words, on either side; the words of an item without
+an id are hits like others, but no id is listed for them. Items that share an
+id count as one. An empty benchmark hits nothing.
 """
 
 from __future__ import annotations
@@ -66,11 +66,11 @@ class Queries:
     starts: np.ndarray  # where a suffix of an item begins
     items: np.ndarray  # number of the suffix's item
     windows: np.ndarray  # length of the window that begins there, 0 if none does
-    ids: list[str]
+    ids: list[str | None]
     shortest: int
 
 
-def build_queries(rows: list[tuple[str, bytes]], window: int = WINDOW_WORDS) -> Queries:
+def build_queries(rows: list[tuple[str | None, bytes]], window: int = WINDOW_WORDS) -> Queries:
     vocabulary: dict[bytes, int] = {}
     words, starts, items, windows, ids = [], [], [], [], []
     for item_id, text in rows:
@@ -192,7 +192,8 @@ def match_shard(texts: list[bytes | None], queries: Queries) -> list[dict]:
         out[doc]["spans"].append({"first_word": begin - int(doc_starts[doc]), "n_words": end - begin})
     docs = np.searchsorted(doc_starts, at, "right") - 1
     for doc, item in np.unique(np.column_stack([docs, queries.items[owner]]), axis=0).tolist():
-        out[doc]["item_ids"].append(queries.ids[item])
+        if queries.ids[item] is not None:
+            out[doc]["item_ids"].append(queries.ids[item])
 
     owner, place = spread(lengths[:, :2])
     docs = np.searchsorted(doc_starts, used[order[place]], "right") - 1
@@ -224,14 +225,14 @@ def matcher(queries: Queries):
 
 def benchmark_blocks(benchmark: DataFrame, max_bytes: int = MAX_BLOCK_BYTES):
     """The items in blocks of about ``max_bytes`` of text, dealt by hash; one block is on the driver at a time."""
-    items = benchmark.where("item_id is not null and text is not null").select(
+    items = benchmark.where("text is not null").select(
         F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("binary").alias("text")
     )
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + total // max_bytes
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        yield sorted((row.item_id, bytes(row.text)) for row in rows)
+        yield sorted(((row.item_id, bytes(row.text)) for row in rows), key=lambda item: (item[0] or "", item[1]))
 
 
 def merged_spans(spans: list[dict]) -> list[dict]:

@@ -27,7 +27,7 @@ def hits(text, items, window):
         for i in range(len(words) - size + 1 if own else 0):
             if tuple(words[i : i + size]) in parts:
                 hit |= set(range(i, i + size))
-                found.add(str(item_id))
+                found |= {str(item_id)} - {"None"}
     return len(words), len(hit), sorted(found)
 
 
@@ -39,8 +39,7 @@ def test_benchmark_passages(spark):
     docs = [(i, text(rng.randrange(0, 90)), "mine") for i in range(120)] + [(500, None, None), (501, "", ""), (502, items[0][1].upper(), None), (502, items[0][1].upper(), None)]
     table = spark.createDataFrame(docs, "doc_id bigint, text string, matches_of_block string")
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
-    known = [item for item in items if item[0] is not None]
-    expected = sorted((d[0], *hits(d[1], known, 5)) for d in docs)
+    expected = sorted((d[0], *hits(d[1], items, 5)) for d in docs)
     for max_bytes in (10_000, 150):  # one block, and several passes
         found = decontaminate.find_benchmark_text(table, benchmark, window=5, max_bytes=max_bytes).collect()
         assert sorted((r.doc_id, r.matches.n_words, r.matches.n_hit, sorted(set(r.matches.item_ids))) for r in found) == expected
@@ -52,6 +51,14 @@ def test_benchmark_passages(spark):
     assert decontaminate.remove_contaminated(table.limit(0), benchmark).count() == 0
 
 
+def test_items_without_an_id_are_searched_for(spark):
+    docs = spark.createDataFrame([(1, "so one two three"), (2, "four"), (3, "five")], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(None, "one two three"), (7, "four"), (None, None)], "item_id bigint, text string")
+    found = decontaminate.find_benchmark_text(docs, benchmark).collect()
+    assert {r.doc_id: (r.matches.n_hit, r.matches.item_ids) for r in found} == {1: (3, []), 2: (1, ["7"]), 3: (0, [])}
+    assert [r.doc_id for r in decontaminate.remove_contaminated(docs, benchmark).collect()] == [3]
+
+
 def test_longest_match_goes_beyond_the_window(spark):
     item = " ".join(f"t{i}" for i in range(30))
     docs = spark.createDataFrame([(1, f"so {item[:80]} end"), (2, "t1 t2")], "doc_id bigint, text string")
