@@ -95,7 +95,7 @@ def written_spans(spans: Column) -> Column:
 
 
 def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets of every document: how many of each kind, where, and which of them few owners hold."""
+    """Secrets of every document: how many of each kind, where, and which of them look like credentials in use."""
     found = secrets.scan(read(spark, data_dir, "documents"))
 
     def count(kind: str) -> Column:

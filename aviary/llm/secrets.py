@@ -1,11 +1,11 @@
-"""Secrets in texts, with the share of owners telling live ones from copied examples.
+"""Secrets in texts, with the spread over owners and repositories telling live ones from copied examples.
 
 Three kinds are always reported: assignments of passwords, tokens and keys;
 cloud access keys; long hexadecimal numbers. Beyond these, every long run of
 mixed letters and digits is a candidate. All their values are counted across
-the corpus: one that the files of many owners hold is an example copied from
-documentation, one that stays with an owner or two looks like a credential in
-use. Candidates of the second sort are reported too, and for every document
+the corpus: one that many owners hold, or many repositories of the same owner,
+is an example copied from documentation; one that stays with an owner or two
+and in few repositories looks like a credential in use. Candidates of the second sort are reported too, and for every document
 all spans of that sort are listed as ``live``.
 
 Everything runs as column expressions. Candidate values are counted by hash,
@@ -33,6 +33,8 @@ KINDS = ("assign", "access", "hex", "mixed")
 
 #: A value found with more owners than this is a copied example.
 MAX_OWNERS = 2
+#: So is one found in more repositories than this, however few their owners are.
+MAX_REPOSITORIES = 10
 MASK = "[SECRET]"
 
 SPAN = "struct<start: int, end: int, kind: int, value: bigint>"
@@ -85,17 +87,20 @@ def candidate_spans(text: Column, base: Column) -> Column:
     )
 
 
-def live_values(candidates: DataFrame, max_owners: int = MAX_OWNERS) -> DataFrame:
-    """Values of ``candidates`` (value, repository, owner) that few owners hold, with both counts."""
+def live_values(candidates: DataFrame, max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
+    """Values of ``candidates`` (value, repository, owner) that few owners hold in few repositories, with both counts."""
     per_owner = candidates.groupBy("value", "owner").agg(F.count_distinct("repository").alias("repositories"))
     counted = per_owner.groupBy("value").agg(
         F.count("*").alias("owners"), F.sum("repositories").alias("repositories")
     )
-    return counted.where(F.col("owners") <= max_owners)
+    return counted.where((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
 
 
-def scan(docs: DataFrame, repository: str = "doc_id", owner: str = "source", max_owners: int = MAX_OWNERS) -> DataFrame:
-    """doc_id, the spans that are always reported (base), those of few owners (live), and the hash ``row_key`` of id and text.
+def scan(
+    docs: DataFrame, repository: str = "doc_id", owner: str = "source",
+    max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES,
+) -> DataFrame:
+    """doc_id, the spans that are always reported (base), those of little spread (live), and the hash ``row_key`` of id and text.
 
     Each document counts as a repository unless another column is named.
     """
@@ -107,7 +112,7 @@ def scan(docs: DataFrame, repository: str = "doc_id", owner: str = "source", max
     candidates = F.concat("base", candidate_spans(F.col("text"), F.col("base")))
     found = stored(rows.withColumn("candidates", candidates).drop("text"), "secrets")
     single = found.select("row_key", "repository", "owner", F.explode("candidates").alias("span"))
-    values = live_values(single.select("span.value", "repository", "owner"), max_owners).select("value")
+    values = live_values(single.select("span.value", "repository", "owner"), max_owners, max_repositories).select("value")
     live = single.join(values, single["span.value"] == values["value"], "left_semi")
     live = live.groupBy("row_key").agg(F.array_sort(F.collect_set("span")).alias("live"))
     plain = found.where(F.size("candidates") == 0).withColumn("live", F.col("candidates"))
