@@ -22,7 +22,8 @@ returned, at most one for each fingerprint.
 
 Nulls: a null or blank text has the fingerprint 0 and is linked like any
 other; rows with a null doc_id are left out of the search and keep a null
-component. Rows that repeat a doc_id with different texts join their groups.
+component. Rows that repeat a doc_id with different texts join their groups;
+where one row of each group is kept, such texts count on their own.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from aviary.llm.components import connected_components
-from aviary.llm.storage import stored
+from aviary.llm.storage import free_name, stored
 
 BITS = 64
 SHINGLE_WORDS = 3
@@ -287,9 +288,22 @@ def near_duplicate_groups(
     )
 
 
-def keep_one_of_each_group(docs: DataFrame, **options) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group; rows without an id stay."""
-    leaders = near_duplicate_groups(docs, **options).where("doc_id = component_id").select("doc_id").distinct()
-    leaders = leaders.withColumnRenamed("doc_id", "leader_id")
-    named = docs.join(leaders, docs["doc_id"] == leaders["leader_id"], "left_semi")
-    return named.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+def keep_one_of_each_group(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE, max_bucket: int = MAX_BUCKET
+) -> DataFrame:
+    """One row for each group of near-duplicate texts, that with the smallest id; rows without an id stay.
+
+    Texts are linked by fingerprint alone, so unrelated texts that share an
+    id both stay. Rows of one id and group are told apart by their hash.
+    """
+    key = free_name(docs, "row_key")
+    named = docs.where("doc_id is not null").withColumn(key, F.xxhash64(*docs.columns))
+    table = stored(
+        named.select(fingerprints(shingle_words)("text").alias("print"), F.struct("doc_id", F.col(key).alias("row_key")).alias("row")), "fingerprints"
+    )
+    first = table.groupBy("print").agg(F.min("row").alias("row")).checkpoint()
+    groups = connected_components(near_links(first.select("print"), distance, max_bucket).distinct())
+    merged = first.join(groups, first["print"] == groups["node"], "left").groupBy(F.coalesce("component", "print").alias("text_group"))
+    leaders = merged.agg(F.min("row").alias("row")).select(F.col("row.doc_id").alias("doc_id"), F.col("row.row_key").alias(key))
+    kept = named.join(leaders, ["doc_id", key], "left_semi").dropDuplicates(["doc_id", key])
+    return kept.select(*docs.columns).unionByName(docs.where("doc_id is null"))

@@ -191,3 +191,11 @@ def test_near_duplicates_of_odd_tables(spark):
     assert sorted(str(r.component_id) for r in simhash.near_duplicate_groups(table).collect()) == ["1", "1", "None"]
     assert simhash.keep_one_of_each_group(table).count() == 2
     assert simhash.near_duplicate_groups(table.limit(0)).count() == 0
+
+
+def test_unrelated_texts_of_one_id_both_stay(spark):
+    old, new = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    rows = [(0, new.upper()), (1, old), (1, new), (2, old.upper()), (3, "c d"), (3, "e f"), (3, "e f")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = sorted(tuple(r) for r in simhash.keep_one_of_each_group(table).collect())
+    assert kept == [(0, new.upper()), (1, old), (3, "c d"), (3, "e f")]
