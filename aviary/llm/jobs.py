@@ -11,8 +11,11 @@ from aviary.llm import (
     byte_pairs,
     decontaminate,
     host_reputation,
+    importance,
+    mixing,
     quality_ranking,
     quality_rules,
+    ranked_search,
     repeats,
     secrets,
     shards,
@@ -30,6 +33,8 @@ URL_RULES = (
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 )
+#: Weights of the sources in a mix, in turn.
+SOURCE_WEIGHTS = (1, 2, 3)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -156,3 +161,23 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats earlier text, and a digest of what is left."""
     left = repeats.remove_repeats(read(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def draw_benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark, and the rank of those drawn."""
+    drawn = importance.resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def search_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that answer each benchmark item best."""
+    return ranked_search.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a mix of the sources takes every document, and how many words that makes."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    docs = stored(docs, "document_sizes")
+    targets = mixing.source_targets(mixing.cycled_weights(mixing.source_sizes(docs), SOURCE_WEIGHTS)).checkpoint()
+    mixed = mixing.with_copies(docs, targets)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
