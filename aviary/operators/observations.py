@@ -8,7 +8,7 @@ atlas_prefilter       breeding-season, atlas-grade rows for the atlas comparison
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aviary import schemas
@@ -122,6 +122,13 @@ def clean_observations(
     ).select("user_anon", "finbif_species", "lat", "lon", "prediction")
 
 
+def is_atlas_grade(
+    min_confidence: float = ATLAS_MIN_CONFIDENCE, first_month: int = ATLAS_FIRST_MONTH, last_month: int = ATLAS_LAST_MONTH
+) -> Column:
+    """Confident enough for the atlas comparison, and in the breeding season."""
+    return F.col("month").between(first_month, last_month) & at_least("prediction", min_confidence)
+
+
 def atlas_prefilter(
     gridded: DataFrame,
     min_confidence: float = ATLAS_MIN_CONFIDENCE,
@@ -129,8 +136,4 @@ def atlas_prefilter(
     last_month: int = ATLAS_LAST_MONTH,
 ) -> DataFrame:
     """Breeding-season, atlas-grade rows reduced to the 13 atlas columns."""
-    return (
-        gridded
-        .where(F.col("month").between(first_month, last_month) & at_least("prediction", min_confidence))
-        .select(*schemas.ATLAS_INPUT_COLUMNS)
-    )
+    return gridded.where(is_atlas_grade(min_confidence, first_month, last_month)).select(*schemas.ATLAS_INPUT_COLUMNS)

@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from aviary.functions.columns import at_least
 from aviary.operators import atlas as ops
+from aviary.operators import observations as obs
 from aviary.operators.dimensions import materialized, sized_broadcast
 from aviary.plans.observations import atlas_input
 from aviary.session import input_job_dir, shared_dir
 from aviary.sources.sinks import sink_csv_one_header, store_table
 from aviary.sources.tables import read_input
+from aviary.sources.versions import publish, published_versions, read_version
+
+#: The table of an atlas review's versions.
+REVIEW = "review"
 
 
 def _dims(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -97,31 +102,68 @@ def _bounded(dim: DataFrame) -> DataFrame:
     return sized_broadcast(materialized(dim))
 
 
-def _observation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _observation_counts(observations: DataFrame) -> DataFrame:
     """Atlas-grade observations pre-aggregated per (n, e, identifier): rows and best prediction.
 
     Aggregating before any join shrinks the fact side to at most one row
     per square and species, with partial aggregation on the map side.
     """
-    return atlas_input(spark, data_dir).groupBy("n", "e", "identifier").agg(
+    return observations.groupBy("n", "e", "identifier").agg(
         F.count(F.lit(1)).alias("rows"), F.max("prediction").alias("max_prediction")
     )
 
 
 def atlas_new_species_per_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each species new and plausible for a square, once, with its evidence (literal rule)."""
+    return review_list(spark, data_dir, atlas_input(spark, data_dir))
+
+
+def review_list(spark: SparkSession, data_dir: str, observations: DataFrame) -> DataFrame:
+    """The species that atlas-grade ``observations`` would add to a square, with the atlas tables of ``data_dir``."""
     d = _dims(spark, data_dir)
     keys = ops.atlas_keys(
         d["squares"], d["square_docs"], d["expectations"], ops.name_lookup(d["bird_names"]),
         "literal", distinct_squares=True,
     )
-    counts = _observation_counts(spark, data_dir).where(F.col("identifier").isNotNull())
+    counts = _observation_counts(observations).where(F.col("identifier").isNotNull())
     return counts.join(_bounded(keys), on=["n", "e", "identifier"], how="inner").select(
         "n", "e", "identifier", "finnish_name", "atlas_prediction",
         F.col("rows").alias("observations"), "max_prediction",
     )
 
 
+def update_review(spark: SparkSession, data_dir: str, observations: DataFrame, path: str) -> DataFrame:
+    """Bring the atlas review at ``path`` up to date with the observation table and return what changed.
+
+    The list as it stands now is published as a new version, for the next
+    comparison; the changes since the version before are also written to a
+    ``;`` file with one header, below ``path/changes``. Without a version
+    before, every species of the list is new.
+    """
+    in_season = obs.add_grid(observations.where(obs.is_atlas_grade()))
+    now = store_table(review_list(spark, data_dir, obs.atlas_prefilter(in_season)), "atlas_review")
+    before = read_version(spark, path, REVIEW) if published_versions(spark, path) else now.limit(0)
+    changes = store_table(review_changes(before, now), "atlas_review_changes")
+    version = publish(spark, path, {REVIEW: now})
+    sink_csv_one_header(changes, f"{path}/changes/{version}")
+    return changes
+
+
+def review_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Species of a square that are new, withdrawn or changed in evidence between two review lists."""
+    key, evidence = ["n", "e", "identifier"], ["observations", "max_prediction"]
+    old = before.select(*key, F.struct("*").alias("old"))
+    both = now.select(*key, F.struct("*").alias("new")).join(old, on=key, how="full")
+    status = F.when(F.col("old").isNull(), "new").when(F.col("new").isNull(), "withdrawn").otherwise("changed")
+    same = F.struct(*[f"old.{c}" for c in evidence]) == F.struct(*[f"new.{c}" for c in evidence])
+    return both.where(~F.coalesce(F.col("old").isNotNull() & F.col("new").isNotNull() & same, F.lit(False))).select(
+        *key, status.alias("status"),
+        *[F.coalesce(f"new.{c}", f"old.{c}").alias(c) for c in ("finnish_name", "atlas_prediction")],
+        *[F.coalesce(f"{at}.observations", F.lit(0)).alias(f"observations_{name}") for at, name in (("old", "before"), ("new", "after"))],
+        F.col("old.max_prediction").alias("max_prediction_before"), F.col("new.max_prediction").alias("max_prediction_after"),
+    )
+
+
 def square_candidate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review sheet: every listed square with its candidate species and the best observation of each.
 
@@ -163,7 +205,7 @@ def candidates_per_association_area(spark: SparkSession, data_dir: str) -> DataF
     keys = ops.atlas_keys(
         d["squares"], d["square_docs"], d["expectations"], ops.name_lookup(d["bird_names"]), "literal"
     )
-    counts = _observation_counts(spark, data_dir).where(F.col("identifier").isNotNull())
+    counts = _observation_counts(atlas_input(spark, data_dir)).where(F.col("identifier").isNotNull())
     joined = counts.join(_bounded(keys), on=["n", "e", "identifier"], how="inner")
     return joined.groupBy("bird_association_area").agg(
         F.count_distinct("n", "e").alias("squares"),
@@ -186,7 +228,7 @@ def square_filter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "literal", distinct_squares=True,
     ).select("n", "e", "identifier", F.lit(True).alias("candidate"))
     counts = (
-        _observation_counts(spark, data_dir)
+        _observation_counts(atlas_input(spark, data_dir))
         .join(squares, on=["n", "e"], how="left_semi")
         .join(_bounded(recorded), on=["n", "e", "identifier"], how="left")
         .join(_bounded(keys), on=["n", "e", "identifier"], how="left")

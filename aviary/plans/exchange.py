@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aviary.functions.columns import above, calendar_date, in_box
 from aviary.operators import observations as obs
+from aviary.operators.dimensions import sized_broadcast
 from aviary.plans.observations import prepared
 from aviary.session import input_job_dir
 from aviary.settings import STATS_MIN_CONFIDENCE
 from aviary.sources.sinks import sink_parquet, store_table
+from aviary.sources.versions import publish, published_versions, read_version
+
+#: Tables of a version of the stored observations.
+OBSERVATIONS, SPECIES = "observations", "species"
 
 
 def occurrence_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -37,24 +44,41 @@ def occurrence_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{path}/records")
 
 
-def update_stored(spark: SparkSession, path: str, delivery: DataFrame, recordings: DataFrame, species_list: DataFrame) -> DataFrame:
-    """Merge a delivery into the observation table stored at ``path`` and return the table.
+def take_delivery(spark: SparkSession, path: str, delivery: DataFrame, recordings: DataFrame, species_list: DataFrame) -> int:
+    """Merge a delivery of identifications into the observation table at ``path``, as a new version; returns its number.
 
-    The new version is complete in a folder of its own before it replaces the
-    old one, so a run that stops in between loses nothing.
+    Every result in the delivery, whatever its confidence, replaces the stored
+    rows of the same ``result_id``. The species counts of the version before
+    change by the rows that came and went; the table isn't counted again. A
+    run that stops leaves the version before in use, and taking a delivery
+    twice changes nothing.
     """
-    merged = store_table(merge_delivery(spark.read.parquet(path), delivery, recordings, species_list), "merged_observations")
-    sink_parquet(merged, path)
-    return spark.read.parquet(path)
+    delivered = store_table(obs.prepare_observations(recordings, delivery, species_list), "delivered_observations")
+    rows, added = delivered, species_rows(delivered, "added")
+    removed, before = species_rows(delivered.limit(0), "removed"), species_rows(delivered.limit(0), "observations")
+    if published_versions(spark, path):
+        stored = read_version(spark, path, OBSERVATIONS)
+        # Equal ids are collapsed first, so a result delivered very often is one row of the join.
+        replaced = sized_broadcast(store_table(delivery.select("result_id").distinct(), "delivered_results"))
+        removed = species_rows(stored.join(replaced, on="result_id", how="left_semi"), "removed")
+        rows = stored.join(replaced, on="result_id", how="left_anti").select(*delivered.columns).unionByName(delivered)
+        before = read_version(spark, path, SPECIES).where("observations > 0").select("finbif_species", "observations")
+    counts = before.join(added, on="finbif_species", how="full").join(removed, on="finbif_species", how="full")
+    counts = counts.na.fill(0).withColumn("observations", F.col("observations") + F.col("added") - F.col("removed"))
+    return publish(spark, path, {OBSERVATIONS: rows, SPECIES: counts})
 
 
-def merge_delivery(stored: DataFrame, delivery: DataFrame, recordings: DataFrame, species_list: DataFrame) -> DataFrame:
-    """The stored observation table after a delivery of identifications.
+def species_rows(observations: DataFrame, name: str) -> DataFrame:
+    """Rows per accepted species, in a column ``name``."""
+    named = observations.where(F.col("finbif_species").isNotNull())
+    return named.groupBy("finbif_species").agg(F.count(F.lit(1)).alias(name))
 
-    Every result in the delivery, whatever its confidence, replaces the stored
-    rows of the same ``result_id``. Merging a delivery again changes nothing.
-    """
-    # Equal ids are collapsed first, so a result delivered very often is one row of the join.
-    replaced = delivery.select("result_id").distinct()
-    kept = stored.join(replaced, on="result_id", how="left_anti").select(*stored.columns)
-    return kept.unionByName(obs.prepare_observations(recordings, delivery, species_list))
+
+def observation_versions(spark: SparkSession, path: str) -> DataFrame:
+    """Per version of the table at ``path`` and species: its observations, and those added and removed with that version."""
+    versions = [
+        read_version(spark, path, SPECIES, version).select(
+            F.lit(version).alias("version"), "finbif_species", "observations", "added", "removed")
+        for version in published_versions(spark, path)
+    ]
+    return reduce(DataFrame.unionByName, versions)
