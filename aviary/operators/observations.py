@@ -108,18 +108,21 @@ def add_grid(observations: DataFrame, size: int = GRID_SQUARE_METRES) -> DataFra
     )
 
 
+def is_clean(min_confidence: float = STATS_MIN_CONFIDENCE, box: BoundingBox = NATIONAL_BOX) -> Column:
+    """Fit for statistics: complete user, taxon and position, confident, inside the box."""
+    return (
+        F.col("user_anon").isNotNull() & F.col("finbif_species").isNotNull()
+        & above("prediction", min_confidence) & in_box("lat", "lon", box)
+    )
+
+
 def clean_observations(
     observations: DataFrame,
     min_confidence: float = STATS_MIN_CONFIDENCE,
     box: BoundingBox = NATIONAL_BOX,
 ) -> DataFrame:
-    """Rows fit for statistics: complete user, taxon and position, confident, inside the box."""
-    return observations.where(
-        F.col("user_anon").isNotNull()
-        & F.col("finbif_species").isNotNull()
-        & above("prediction", min_confidence)
-        & in_box("lat", "lon", box)
-    ).select("user_anon", "finbif_species", "lat", "lon", "prediction")
+    """Rows fit for statistics, reduced to the columns that these use."""
+    return observations.where(is_clean(min_confidence, box)).select("user_anon", "finbif_species", "lat", "lon", "prediction")
 
 
 def is_atlas_grade(

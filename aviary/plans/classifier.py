@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,3 +63,26 @@ def confused_species_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(single.select("species_b", F.col("shared").alias("moments_b")), on="species_b")
         .select("species_a", "species_b", "shared", "recordings", "moments_a", "moments_b")
     )
+
+
+def calibrated_species_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each species' observations are really right, by what observers noted at the same confidence.
+
+    One rising curve (isotonic regression) turns confidence into the chance of
+    being right. Equal confidences are counted first, so the fit sees each once.
+    """
+    noted = F.col("isseen").isNotNull() | F.col("isheard").isNotNull()
+    right = F.coalesce("isseen", F.lit(False)) | F.coalesce("isheard", F.lit(False))
+    counts = store_table(
+        prepared(spark, data_dir).where(F.col("finbif_species").isNotNull()).groupBy("finbif_species", "prediction").agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(noted).alias("noted"), F.count_if(right).alias("right")), "confidence_counts")
+    outcomes = counts.groupBy("prediction").agg(F.sum("noted").cast("double").alias("noted"), F.sum("right").alias("right"))
+    outcomes = outcomes.where("noted > 0").withColumn("outcome", F.col("right") / F.col("noted"))
+    if outcomes.isEmpty():
+        judged = counts.withColumn("chance", F.lit(None).cast("double"))
+    else:
+        curve = IsotonicRegression(featuresCol="prediction", labelCol="outcome", weightCol="noted", predictionCol="chance")
+        judged = curve.fit(outcomes).transform(counts)
+    return judged.groupBy("finbif_species").agg(
+        F.sum("rows").alias("observations"), F.sum(F.col("rows") * F.col("chance")).alias("expected_correct")
+    ).withColumn("share", F.col("expected_correct") / F.col("observations"))

@@ -7,12 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aviary.functions.columns import above, calendar_date, in_box
+from aviary.functions.columns import calendar_date
 from aviary.operators import observations as obs
 from aviary.operators.dimensions import sized_broadcast
 from aviary.plans.observations import prepared
 from aviary.session import input_job_dir
-from aviary.settings import STATS_MIN_CONFIDENCE
 from aviary.sources.sinks import sink_parquet, store_table
 from aviary.sources.versions import publish, published_versions, read_version
 
@@ -30,10 +29,8 @@ def occurrence_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     path = out_dir or input_job_dir(spark, "occurrences", data_dir)
     reason = F.when(F.col("identifier").isNull(), F.lit("no identifier")).when(
         F.col("event_date").isNull(), F.lit("no calendar date"))
-    rows = prepared(spark, data_dir).where(
-        F.col("user_anon").isNotNull() & F.col("finbif_species").isNotNull()
-        & above("prediction", STATS_MIN_CONFIDENCE) & in_box("lat", "lon")
-    ).withColumn("event_date", calendar_date("year", "month", "day")).withColumn("reason", reason)
+    rows = prepared(spark, data_dir).where(obs.is_clean()).withColumn(
+        "event_date", calendar_date("year", "month", "day")).withColumn("reason", reason)
     rows = store_table(rows, "occurrence_rows")
     sink_parquet(rows.where("reason IS NOT NULL").drop("event_date"), f"{path}/rejected")
     records = rows.where("reason IS NULL").groupBy("rec_id", "finbif_species", "identifier").agg(

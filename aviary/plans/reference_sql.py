@@ -653,3 +653,116 @@ WHERE user_anon IS NOT NULL AND finbif_species IS NOT NULL AND prediction > 0.9
   AND identifier IS NOT NULL AND event_date IS NOT NULL
 GROUP BY rec_id, finbif_species, identifier
 """
+
+# Distances in kilometres on a sphere, as a macro-free expression over the aliases a and b.
+_KM = """(2 * 6371 * asin(sqrt(least(1.0, pow(sin(radians(b.lat - a.lat) / 2), 2)
+  + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))))"""
+
+_CLEAN_RECORDS = f"""
+clean AS (
+  SELECT DISTINCT rec_id, finbif_species, identifier, user_anon, lat, lon, date,
+         TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS real_date
+  FROM ({PREPARE_OBSERVATIONS_SQL})
+  WHERE user_anon IS NOT NULL AND finbif_species IS NOT NULL AND prediction > 0.9
+    AND lat BETWEEN 59.719384 AND 70.095071 AND lon BETWEEN 19.032174 AND 31.587662 AND NOT isnan(lat) AND NOT isnan(lon)
+)"""
+
+INDEPENDENT_CONFIRMATIONS_SQL = f"""
+WITH {_CLEAN_RECORDS},
+dated AS (SELECT DISTINCT rec_id, finbif_species, user_anon, lat, lon, real_date FROM clean WHERE real_date IS NOT NULL)
+SELECT a.rec_id, a.finbif_species, count(DISTINCT b.user_anon) AS confirming_users, count(DISTINCT b.rec_id) AS confirming_recordings
+FROM dated a LEFT JOIN dated b ON a.finbif_species = b.finbif_species AND a.user_anon <> b.user_anon
+  AND abs(a.real_date - b.real_date) <= 7 AND {_KM} <= 10
+GROUP BY ALL
+"""
+
+CANDIDATE_NEAREST_EARLIER_RECORD_SQL = f"""
+WITH {_CLEAN_RECORDS},
+dated AS (SELECT DISTINCT rec_id, identifier, lat, lon, real_date FROM clean WHERE real_date IS NOT NULL AND identifier IS NOT NULL),
+found AS (
+  SELECT DISTINCT c.rec_id, c.identifier, c.lat, c.lon, TRY_CAST(printf('%04d-%02d-%02d', CAST(split_part(c.date, '-', 1) AS INT),
+         CAST(split_part(c.date, '-', 2) AS INT), CAST(split_part(c.date, '-', 3) AS INT)) AS DATE) AS real_date
+  FROM ({ATLAS_CANDIDATES_SQL}) c
+),
+pairs AS (
+  SELECT a.rec_id, a.identifier, {_KM} AS km, b.rec_id AS earlier, b.real_date AS earlier_date
+  FROM found a LEFT JOIN dated b ON a.identifier = b.identifier AND b.real_date < a.real_date
+  WHERE a.real_date IS NOT NULL
+)
+SELECT rec_id, identifier, CASE WHEN earlier IS NOT NULL THEN km END AS distance_km, earlier AS earlier_rec_id, earlier_date FROM pairs
+QUALIFY row_number() OVER (PARTITION BY rec_id, identifier ORDER BY km, earlier_date DESC, earlier) = 1
+"""
+
+SPECIES_POPULATIONS_SQL = f"""
+WITH RECURSIVE {_CLEAN_RECORDS},
+r AS MATERIALIZED (SELECT DISTINCT rec_id, finbif_species AS s, lat, lon FROM clean),
+near AS MATERIALIZED (SELECT a.s, a.rec_id AS a, b.rec_id AS b, {_KM} AS km FROM r a JOIN r b ON a.s = b.s AND {_KM} <= 10),
+core AS MATERIALIZED (SELECT s, a FROM near GROUP BY ALL HAVING count(*) >= 5),
+step AS MATERIALIZED (
+  SELECT n.s, n.a, n.b FROM near n JOIN core c ON n.s = c.s AND n.a = c.a JOIN core d ON n.s = d.s AND n.b = d.a
+),
+reach AS (
+  SELECT s, a AS root, a AS node FROM core
+  UNION SELECT reach.s, root, step.b FROM reach JOIN step ON reach.s = step.s AND reach.node = step.a
+),
+population AS MATERIALIZED (SELECT s, node, min(root) AS lowest FROM reach GROUP BY ALL),
+edge AS (
+  SELECT n.s, n.a, n.b FROM near n JOIN core c ON n.s = c.s AND n.b = c.a
+  WHERE (n.s, n.a) NOT IN (SELECT (s, a) FROM core)
+  QUALIFY row_number() OVER (PARTITION BY n.s, n.a ORDER BY km, n.b) = 1
+)
+SELECT r.rec_id, r.s AS finbif_species,
+       CASE WHEN p.node IS NOT NULL THEN 'core' WHEN e.a IS NOT NULL THEN 'edge' ELSE 'isolated' END AS kind,
+       coalesce(p.lowest, q.lowest) AS population
+FROM r LEFT JOIN population p ON r.s = p.s AND r.rec_id = p.node
+LEFT JOIN edge e ON r.s = e.s AND r.rec_id = e.a LEFT JOIN population q ON e.s = q.s AND e.b = q.node
+"""
+
+LISTENING_SESSIONS_SQL = f"""
+WITH starts AS (
+  SELECT DISTINCT rec_id, user_anon, day + CAST(time AS TIME) AS start
+  FROM (SELECT *, TRY_CAST(printf('%04d-%02d-%02d', CAST(split_part(date, '-', 1) AS INT), CAST(split_part(date, '-', 2) AS INT),
+                                  CAST(split_part(date, '-', 3) AS INT)) AS DATE) AS day FROM recordings)
+  WHERE user_anon IS NOT NULL AND day IS NOT NULL AND regexp_full_match(time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+),
+marked AS (
+  SELECT *, coalesce(start - lag(start) OVER (PARTITION BY user_anon ORDER BY start) >= INTERVAL 30 MINUTES, true) AS opens FROM starts
+),
+numbered AS (
+  SELECT *, sum(CAST(opens AS INT)) OVER (PARTITION BY user_anon ORDER BY start) AS session FROM marked
+)
+SELECT s.user_anon, strftime(min(s.start), '%Y-%m-%d %H:%M:%S') AS first_start,
+       strftime(max(s.start), '%Y-%m-%d %H:%M:%S') AS last_start,
+       count(DISTINCT s.rec_id) AS recordings, count(DISTINCT p.finbif_species) AS species
+FROM numbered s LEFT JOIN ({PREPARE_OBSERVATIONS_SQL}) p ON s.rec_id = p.rec_id
+GROUP BY s.user_anon, session
+"""
+
+SPECIES_TRENDS_SQL = f"""
+WITH rates AS ({SPECIES_REPORTING_RATES_SQL}),
+months AS (
+  SELECT finbif_species, month, sum(year * recordings) / sum(recordings) AS mean_year, sum(with_species) / sum(recordings) AS p
+  FROM rates GROUP BY ALL
+),
+sums AS (
+  SELECT finbif_species, CAST(sum(with_species) AS BIGINT) AS with_species, sum((year - mean_year) * with_species) AS change,
+         sum((year - mean_year) ** 2 * recordings) AS spread, sqrt(sum((year - mean_year) ** 2 * recordings * p * (1 - p))) AS error
+  FROM rates JOIN months USING (finbif_species, month) GROUP BY ALL
+)
+SELECT finbif_species, with_species, change / nullif(spread, 0) AS slope, change / nullif(error, 0) AS z,
+       CASE WHEN change / nullif(error, 0) >= 1.96 THEN 'up' WHEN change / nullif(error, 0) <= -1.96 THEN 'down' ELSE 'unclear' END AS trend
+FROM sums
+"""
+
+SQUARE_RICHNESS_ESTIMATES_SQL = f"""
+WITH located AS (SELECT DISTINCT n, e, rec_id, finbif_species FROM ({ADD_GRID_SQL}) WHERE n IS NOT NULL AND e IS NOT NULL AND finbif_species IS NOT NULL),
+found AS (SELECT n, e, finbif_species, count(*) AS found_in FROM located GROUP BY ALL),
+squares AS (
+  SELECT n, e, count(*) AS species, count(*) FILTER (found_in = 1) AS once, count(*) FILTER (found_in = 2) AS twice FROM found GROUP BY ALL
+),
+estimates AS (
+  SELECT n, e, m AS recordings, species, once, twice, species + (m - 1) / m * once * (once - 1) / (2 * (twice + 1)) AS estimate
+  FROM squares JOIN (SELECT n, e, count(DISTINCT rec_id) AS m FROM located GROUP BY ALL) USING (n, e)
+)
+SELECT *, species / estimate AS completeness FROM estimates
+"""

@@ -71,6 +71,28 @@ def stream_prepare_observations(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.schema(schemas.OBSERVATIONS).parquet(out)
 
 
+def stream_distinct_observations(spark: SparkSession, data_dir: str, remember: str = "24 hours") -> DataFrame:
+    """Append every distinct prepared observation once, also when deliveries are sent twice.
+
+    What has been appended is remembered by a digest of the whole row, for as
+    long as ``remember`` says and at most twice that. The time that counts is
+    that of arrival, so no row is ever too late because its recording is old.
+    """
+    out, ckpt = _location(spark, "distinct_observations", data_dir)
+    # The text form of a row holds every value by name; null columns are left out of it.
+    row = F.to_json(F.struct(*schemas.OBSERVATION_COLUMNS))
+    arrived = prepared_stream(spark, data_dir).select(
+        "*", F.sha2(row.cast("binary"), 256).alias("_digest"), F.current_timestamp().alias("_arrived"))
+    once = arrived.withWatermark("_arrived", remember).dropDuplicatesWithinWatermark(["_digest"])
+    query = (
+        once.select(*schemas.OBSERVATION_COLUMNS).writeStream.format("parquet")
+        .option("checkpointLocation", ckpt).outputMode("append")
+        .trigger(availableNow=True).start(out)
+    )
+    _run(query)
+    return spark.read.schema(schemas.OBSERVATIONS).parquet(out)
+
+
 def stream_species_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of clean observations per species, kept as checkpointed streaming state.
 

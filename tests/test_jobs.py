@@ -3,15 +3,23 @@
 from __future__ import annotations
 
 import json
+import math
+import random
 import shutil
 import statistics as plain
-from collections import defaultdict
+from collections import Counter, defaultdict
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from aviary import schemas
+from aviary.operators import populations
 from aviary.operators.observations import prepare_observations
-from aviary.plans import atlas, density, exchange, full_run, maps, observations
+from aviary.plans import atlas, classifier, density, exchange, full_run, maps, observations
+from aviary.session import hadoop_path
+from aviary.sources import versions
+from aviary.sources.sinks import read_csv_one_header
 from aviary.sources.tables import read_input
 from aviary.streaming import incremental
 from tests.conftest import as_bag
@@ -92,7 +100,7 @@ def test_expected_species_without_a_record(spark, data_root):
     assert want and as_bag(atlas.expected_unrecorded_species(spark, data).collect()) == as_bag(want)
 
 
-def test_delivery_replaces_results(spark, data_root, tmp_path):
+def test_delivery_replaces_results(spark, data_root, tmp_path, monkeypatch):
     data, path = f"{data_root}/sf0.001", str(tmp_path / "stored")
     recordings, species = read_input(spark, data, "recordings"), read_input(spark, data, "species_list")
     ids = read_input(spark, data, "identifications")
@@ -100,10 +108,107 @@ def test_delivery_replaces_results(spark, data_root, tmp_path):
     # The delivery brings new results and takes back some of the stored ones.
     withdrawn = old.where(F.crc32("result_id") % 4 == 1).withColumn("prediction", F.lit(0.1))
     delivery = ids.where(F.crc32("result_id") % 4 == 0).unionByName(withdrawn)
-    prepare_observations(recordings, old, species).write.parquet(path)
+    first = as_bag(prepare_observations(recordings, old, species).collect())
     want = as_bag(prepare_observations(recordings, ids.where(F.crc32("result_id") % 4 != 1), species).collect())
-    for _ in range(2):
-        assert as_bag(exchange.update_stored(spark, path, delivery, recordings, species).collect()) == want
+
+    def stored(version=None):
+        return as_bag(versions.read_version(spark, path, exchange.OBSERVATIONS, version).collect())
+
+    assert exchange.take_delivery(spark, path, old, recordings, species) == 1 and stored() == first
+    # A run that stops after its tables are written, but before they are published, changes nothing for readers.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(versions, "hadoop_path", lambda spark, path: 1 / 0 if "published/" in path else hadoop_path(spark, path))
+        with pytest.raises(ZeroDivisionError):
+            exchange.take_delivery(spark, path, delivery, recordings, species)
+    assert stored() == first
+    for version in (2, 3):
+        assert exchange.take_delivery(spark, path, delivery, recordings, species) == version
+        assert stored() == want and stored(1) == first
+    counts = exchange.observation_versions(spark, path).where("version = 3").collect()
+    named = Counter(r[schemas.OBSERVATION_COLUMNS.index("finbif_species")] for r in want)
+    assert {r.finbif_species: r.observations for r in counts} == {s: n for s, n in named.items() if s}
+    assert sum(r.added for r in counts) == sum(r.removed for r in counts) > 0
+
+
+def test_review_shows_only_changes(spark, data_root, tmp_path):
+    data, path = f"{data_root}/sf0.01", str(tmp_path / "review")
+    table = observations.prepared(spark, data)
+    some = table.where(F.crc32("rec_id") % 3 > 0)
+    reviews = []
+    for version, rows in enumerate((table, some, some), 1):
+        found = atlas.update_review(spark, data, rows, path)
+        changes = {(r.n, r.e, r.identifier): r for r in found.collect()}
+        assert as_bag(read_csv_one_header(spark, f"{path}/changes/{version}", found.schema).collect()) == as_bag(changes.values())
+        reviews.append((changes, {(r.n, r.e, r.identifier): r for r in versions.read_version(spark, path, atlas.REVIEW).collect()}))
+    whole = atlas.atlas_new_species_per_square(spark, data).collect()
+    assert as_bag(reviews[0][1].values()) == as_bag(whole) and {r.status for r in reviews[0][0].values()} == {"new"}
+    (_, before), (changes, now) = reviews[:2]
+    evidence = lambda r: r and (r.observations, r.max_prediction)
+    assert set(changes) == {k for k in before | now if evidence(before.get(k)) != evidence(now.get(k))} and changes
+    for key, r in changes.items():
+        assert r.status == ("new" if key not in before else "withdrawn" if key not in now else "changed")
+        assert (r.observations_before, r.max_prediction_before) == (evidence(before.get(key)) or (0, None))
+        assert (r.observations_after, r.max_prediction_after) == (evidence(now.get(key)) or (0, None))
+    assert not reviews[2][0]
+
+
+def test_calibrated_counts(spark, data_root):
+    """The curve is the pooled one: neighbouring confidences share a mean wherever outcomes would fall."""
+    data = f"{data_root}/sf0.01"
+    rows = observations.prepared(spark, data).where("finbif_species IS NOT NULL").select(
+        "finbif_species", "prediction", "isseen", "isheard").collect()
+    noted = defaultdict(list)
+    for r in rows:
+        if r.isseen is not None or r.isheard is not None:
+            noted[r.prediction].append(bool(r.isseen or r.isheard))
+    pools = []
+    for prediction in sorted(noted):
+        pools.append(([prediction], noted[prediction]))
+        while len(pools) > 1 and plain.fmean(pools[-2][1]) >= plain.fmean(pools[-1][1]):
+            last = pools.pop()
+            pools[-1] = (pools[-1][0] + last[0], pools[-1][1] + last[1])
+    points = [p for places, _ in pools for p in places]
+    chances = [plain.fmean(outcomes) for places, outcomes in pools for _ in places]
+    want, count = defaultdict(float), Counter()
+    for r in rows:
+        want[r.finbif_species] += float(np.interp(r.prediction, points, chances))
+        count[r.finbif_species] += 1
+    got = {r.finbif_species: r for r in classifier.calibrated_species_counts(spark, data).collect()}
+    assert {s: r.observations for s, r in got.items()} == count
+    assert {s: r.expected_correct for s, r in got.items()} == pytest.approx(want)
+    assert all(r.share == pytest.approx(want[s] / count[s]) for s, r in got.items())
+
+
+def test_populations_equal_brute_force(spark):
+    """Made-up records: crowded spots, chains between them, and two crowds that only their outermost records join."""
+    rng = random.Random(8)
+    spots = [(rng.uniform(61, 62), rng.uniform(24, 26)) for _ in range(25)]
+    points = [(lat + rng.gauss(0, 0.03), lon + rng.gauss(0, 0.06)) for lat, lon in spots for _ in range(rng.choice([1, 3, 9, 25]))]
+    side = 0.999 * 10 / math.sqrt(2) / math.radians(6371)
+    corner = (math.floor(68 / side) * side, 25.0)
+    # Ids put a record far from the other crowd first in each part of a cell, so the samples are more than 10 km apart.
+    crowd = [(corner[0] + side * share, corner[1]) for share in (0.005, 0.11, 0.115, 0.118, 0.12)]
+    points += crowd + [(lat + 0.12 * side + 9.9 / math.radians(6371), lon) for lat, lon in crowd]
+    rows = [(rng.choice("ab") if i < len(points) - 10 else "c", f"{i:05d}", *p) for i, p in enumerate(points)]
+    near = defaultdict(dict)
+    for s, i, lat, lon in rows:
+        for t, j, lat2, lon2 in rows:
+            a, b, c, d = map(math.radians, (lat, lon, lat2, lon2))
+            h = math.sin((c - a) / 2) ** 2 + math.cos(a) * math.cos(c) * math.sin((d - b) / 2) ** 2
+            if s == t and (km := 2 * 6371 * math.asin(math.sqrt(h))) <= 10:
+                near[i][j] = km
+    core = {i for i in near if len(near[i]) >= 5}
+    lowest = {i: i for i in core}
+    for _ in core:
+        lowest = {i: min(lowest[j] for j in near[i] if j in core) for i in core}
+    want = set()
+    for i in near:
+        best = min(((km, j) for j, km in near[i].items() if j in core), default=(0, None))[1]
+        kind = "core" if i in core else "edge" if best else "isolated"
+        want.add((i, kind, lowest[i] if i in core else lowest.get(best)))
+    table = spark.createDataFrame(rows, "species string, rec_id string, lat double, lon double")
+    assert {(r.rec_id, r.kind, r.population) for r in populations.populations(table).collect()} == want
+    assert {kind for _, kind, _ in want} == {"core", "edge", "isolated"}
 
 
 def test_occurrence_export_sets_invalid_rows_aside(spark, data_root, tmp_path):
@@ -142,11 +247,13 @@ def test_streams_continue_where_they_stopped(spark, data_root, tmp_path):
         if name != "identifications":
             shutil.copy(f"{data_root}/sf0.01/{name}.parquet", data / f"{name}.parquet")
     ids = read_input(spark, f"{data_root}/sf0.01", "identifications").repartition(2, "result_id")
-    for part in (0, 1):
+    for part in (0, 1, 1):  # The second part is sent twice.
         ids.where(F.crc32("result_id") % 2 == part).write.mode("append").parquet(str(data / "identifications.parquet"))
         for _ in range(2):  # The second start finds nothing new.
             got = incremental.stream_prepare_observations(spark, str(data)).collect()
             assert as_bag(got) == as_bag(observations.prepared(spark, str(data)).collect())
+            got = incremental.stream_distinct_observations(spark, str(data)).collect()
+            assert as_bag(got) == as_bag(observations.prepared(spark, str(data)).distinct().collect())
             got = incremental.stream_species_counts(spark, str(data)).collect()
             assert as_bag(got) == as_bag(observations.clean(spark, str(data)).groupBy("finbif_species").count().collect())
             got = incremental.stream_atlas_candidates(spark, str(data)).collect()
