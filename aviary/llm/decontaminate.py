@@ -176,29 +176,39 @@ def match_shard(texts: list[bytes | None], queries: Queries) -> list[dict]:
     used = np.flatnonzero(np.cumsum(marks[:-1]) > 0)
     short = words[used]
     short_starts = np.searchsorted(used, starts)
-    order = suffix_array(short, short_starts, int(runs.max()))
+    # No match is longer than the longest item, so neither need the order be.
+    longest_item = int(np.diff(np.flatnonzero(queries.words < 0), prepend=-1).max()) - 1
+    order = suffix_array(short, short_starts, min(int(runs.max()), longest_item))
     window_range, lengths = look_up(short, order, queries)
 
-    owner, place = spread(window_range)
+    # Equal windows, also those of different items, have the same places: each set of places is listed once.
+    ranges, of_window = np.unique(np.column_stack([window_range, queries.windows]), axis=0, return_inverse=True)
+    owner, place = spread(ranges)
     at = used[order[place]]
     edges = np.zeros(len(words) + 1, np.int64)
     np.add.at(edges, at, 1)
-    np.add.at(edges, at + queries.windows[owner], -1)
+    np.add.at(edges, at + ranges[owner, 2], -1)
     hit = np.cumsum(edges[:-1]) > 0
     turns = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8)))
     for begin, end in turns.reshape(-1, 2).tolist():
         doc = int(np.searchsorted(doc_starts, begin, "right")) - 1
         out[doc]["n_hit"] += end - begin
         out[doc]["spans"].append({"first_word": begin - int(doc_starts[doc]), "n_words": end - begin})
-    docs = np.searchsorted(doc_starts, at, "right") - 1
-    for doc, item in np.unique(np.column_stack([docs, queries.items[owner]]), axis=0).tolist():
+    doc_of = lambda places: np.searchsorted(doc_starts, places, "right") - 1
+    in_docs = np.unique(np.column_stack([owner, doc_of(at)]), axis=0)
+    in_items = np.unique(np.column_stack([of_window.reshape(-1), queries.items]), axis=0)
+    first, last = (np.searchsorted(in_items[:, 0], in_docs[:, 0], side) for side in ("left", "right"))
+    owner, place = spread(np.column_stack([first, last]))
+    for doc, item in np.unique(np.column_stack([in_docs[owner, 1], in_items[place, 1]]), axis=0).tolist():
         if queries.ids[item] is not None:
             out[doc]["item_ids"].append(queries.ids[item])
 
-    owner, place = spread(lengths[:, :2])
-    docs = np.searchsorted(doc_starts, used[order[place]], "right") - 1
+    # Longer matches come later and take their places from shorter ones.
+    reach = np.zeros(len(order), np.int64)
+    for begin, end, length in sorted(set(map(tuple, lengths.tolist())), key=lambda r: r[2]):
+        reach[begin:end] = length
     top = np.zeros(len(texts), np.int64)
-    np.maximum.at(top, docs, lengths[owner, 2])
+    np.maximum.at(top, doc_of(used[order]), reach)
     for doc in np.flatnonzero(top).tolist():
         out[doc]["longest"] = int(top[doc])
     return out

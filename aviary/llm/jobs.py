@@ -107,13 +107,14 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         number = secrets.KINDS.index(kind)
         return F.size(F.filter("base", lambda s: s["kind"] == number)).cast("bigint").alias(f"n_{kind}")
 
+    added = F.filter("live", lambda s: s["kind"] == secrets.KINDS.index("mixed"))
     return found.select(
         "doc_id",
         count("assign"),
         count("access"),
         count("hex"),
         F.sha2(written_spans(F.col("base")).cast("binary"), 256).alias("base_sha256"),
-        written_spans(F.array_sort(F.array_union("base", "live"))).alias("spans"),
+        written_spans(F.array_sort(F.concat("base", added))).alias("spans"),
         written_spans(F.col("live")).alias("live_spans"),
     )
 

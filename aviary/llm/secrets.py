@@ -18,6 +18,8 @@ Repeated rows get equal results.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,35 +39,56 @@ MAX_OWNERS = 2
 MAX_REPOSITORIES = 10
 MASK = "[SECRET]"
 
-SPAN = "struct<start: int, end: int, kind: int, value: bigint>"
+#: Places in code points and, as ``from`` and ``to``, in bytes; ends are exclusive.
+SPAN = "struct<start: int, kind: int, end: int, value: bigint, from: int, to: int>"
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where the value is worked out once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Every element of an array combined with all before it.
+
+    Each step combines with what lies twice as far back as the step before, so
+    long arrays take few steps.
+    """
+
+    def step(so_far: Column, power: Column) -> Column:
+        back = F.pow(F.lit(2), power).cast("int")
+        return F.transform(so_far, lambda x, i: combine(x, F.coalesce(F.get(so_far, i - back), F.lit(0))))
+
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1)).cast("int"))
+    return F.aggregate(steps, values, step)
+
+
+def running_sum(values: Column) -> Column:
+    return running(values, lambda a, b: a + b)
 
 
 def spans_of(text: Column, pattern: str, kind: str, group: int = 0, min_length: int = 1) -> Column:
-    """Places (code points, end exclusive) of all matches whose ``group`` has ``min_length`` characters.
+    """Places of all matches whose ``group`` has ``min_length`` characters.
 
     The gaps between the matches and the matches themselves add up to the places.
     """
+    gaps, whole = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+
+    def ends(measure) -> Column:
+        return running_sum(F.zip_with(F.slice(gaps, F.lit(1), F.size(whole)), whole, lambda g, m: measure(g) + measure(m)))
+
     matches = F.arrays_zip(
-        F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
-        F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length).alias("length"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
+        whole.alias("whole"), F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
+        ends(F.length).alias("end"), ends(F.octet_length).alias("to"),
     )
-    nothing = F.array().cast(f"array<{SPAN}>")
-
-    def step(state: Column, match: Column) -> Column:
-        start = state["at"] + match["gap"]
-        end = start + match["length"]
-        span = F.struct(
-            start.alias("start"), end.alias("end"), F.lit(KINDS.index(kind)).alias("kind"),
-            F.xxhash64(match["value"]).alias("value"),
-        )
-        fits = F.length(match["value"]) >= min_length
-        grown = F.when(fits, F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct(end.alias("at"), grown.alias("found"))
-
-    start = F.struct(F.lit(0).alias("at"), nothing.alias("found"))
-    found = F.aggregate(F.filter(matches, lambda m: m["length"].isNotNull()), start, step, lambda state: state["found"])
-    return F.when(text.rlike(pattern), found).otherwise(nothing)
+    found = F.transform(
+        F.filter(matches, lambda m: F.length(m["value"]) >= min_length),
+        lambda m: F.struct(
+            (m["end"] - F.length(m["whole"])).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), m["end"].alias("end"),
+            F.xxhash64(m["value"]).alias("value"), (m["to"] - F.octet_length(m["whole"])).alias("from"), m["to"].alias("to"),
+        ),
+    )
+    return F.when(text.rlike(pattern), found.cast(f"array<{SPAN}>")).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def base_spans(text: Column) -> Column:
@@ -74,17 +97,29 @@ def base_spans(text: Column) -> Column:
             spans_of(text, ASSIGNMENT, "assign", 2, ASSIGNED_LENGTH),
             spans_of(text, ACCESS_KEY, "access"),
             spans_of(text, HEX_NUMBER, "hex"),
-        ),
-        lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["kind"] - b["kind"]),
+        )
     )
 
 
+def counts_below(places: Column, limits: Column, inclusive: bool) -> Column:
+    """For each of the ascending ``limits`` how many ``places`` lie below it, or at it if ``inclusive``."""
+    # One sorted list of both: limits are odd, and a place at a limit comes before it only if it counts.
+    both = F.array_sort(F.concat(
+        F.transform(places, lambda p: p * 4 + (0 if inclusive else 2)), F.transform(limits, lambda x: x * 4 + 1)))
+    counted = lambda events: F.arrays_zip(events.alias("event"), running_sum(F.transform(events, lambda e: 1 - e % 2)).alias("n"))
+    return F.transform(F.filter(bound(both, counted), lambda e: e["event"] % 2 == 1), lambda e: e["n"])
+
+
 def candidate_spans(text: Column, base: Column) -> Column:
-    """Mixed runs that no base span touches."""
-    return F.filter(
-        spans_of(text, MIXED_RUN, "mixed"),
-        lambda c: ~F.exists(base, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])),
-    )
+    """Mixed runs that no base span touches: as many spans begin before their end as end by their start."""
+
+    def untouched(runs: Column) -> Column:
+        begun = counts_below(F.transform(base, lambda b: b["start"]), F.transform(runs, lambda r: r["end"]), False)
+        ended = counts_below(F.transform(base, lambda b: b["end"]), F.transform(runs, lambda r: r["start"]), True)
+        checked = F.arrays_zip(runs.alias("run"), begun.alias("begun"), ended.alias("ended"))
+        return F.transform(F.filter(checked, lambda c: c["begun"] == c["ended"]), lambda c: c["run"])
+
+    return bound(spans_of(text, MIXED_RUN, "mixed"), lambda runs: F.when((F.size(runs) == 0) | (F.size(base) == 0), runs).otherwise(untouched(runs)))
 
 
 def live_values(candidates: DataFrame, max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
@@ -124,19 +159,17 @@ def scan(
 def masked(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by ``MASK``; spans that overlap become one."""
 
-    def step(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        piece = F.concat(F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(MASK))
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(state["out"], piece)).otherwise(state["out"]).alias("out"),
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(
-        F.array_sort(spans), start, step,
-        lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))),
-    )
+    def pieces(data: Column, ordered: Column, reached: Column) -> Column:
+        # What lies between the farthest end so far and the next span, if it begins no earlier.
+        gaps = F.transform(ordered, lambda s, i: F.struct(F.coalesce(F.get(reached, i - 1), F.lit(0)).alias("from"), s["from"].alias("to")))
+        rest = F.struct(F.element_at(reached, -1).alias("from"), F.octet_length(data).alias("to"))
+        kept = F.filter(F.concat(gaps, F.array(rest)), lambda g: g["to"] >= g["from"])
+        return F.transform(kept, lambda g: F.substring(data, g["from"] + 1, g["to"] - g["from"]).cast("string"))
+
+    farthest = lambda ordered: running(F.transform(ordered, lambda s: s["to"]), F.greatest)
+    parts = bound(text.cast("binary"), lambda data: bound(
+        F.array_sort(spans), lambda ordered: bound(farthest(ordered), lambda reached: pieces(data, ordered, reached))))
+    return F.when(F.size(spans) == 0, text).otherwise(F.array_join(parts, MASK))
 
 
 def mask_secrets(docs: DataFrame, **options) -> DataFrame:

@@ -75,6 +75,16 @@ def test_longest_match_of_full_and_partial_copies_in_one_shard():
     assert [m["longest"] for m in together] == [30, 12, 0, 20, 12, 15]
 
 
+def test_texts_of_repeated_words():
+    items = [("1", b"so " * 300), ("2", b"so " * 12), ("3", b"so la " * 9), ("4", b"la")]
+    queries = decontaminate.build_queries(items)
+    texts = [b"so " * 400_000, b"so " * 11, b"so " * 9 + b"la so", b"so la " * 100_000, b"so"]
+    found = decontaminate.match_shard(texts, queries)
+    assert [m["n_hit"] for m in found] == [400_000, 11, 1, 200_000, 0]
+    assert [m["longest"] for m in found] == [300, 11, 1, 18, 0]
+    assert [m["item_ids"] for m in found] == [["1", "2"], ["1", "2"], ["4"], ["3", "4"], []]
+
+
 def kept_bytes(docs, length):
     seen, out = set(), {}
     for doc_id, text in sorted(docs):
