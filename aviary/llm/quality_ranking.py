@@ -125,11 +125,11 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS_PER_LABEL
     ]
     # At most 2 * max_rows pairs of numbers, so the broadcast has a fixed bound.
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-    measured = sample.select("quality", text_measures("text").alias("m"))
-    got = np.array(
-        [tuple(row) for row in measured.select("quality", *(f.cast("double") for f in features(F.col("m")))).collect()],
-        dtype=float,
-    )
+    measured = sample.select("doc_id", "quality", text_measures("text").alias("m"))
+    rows = measured.select("doc_id", F.array(F.col("quality").cast("double"), *(f.cast("double") for f in features(F.col("m")))).alias("row"))
+    # Rows that share an id count once, so no more rows come back than were chosen.
+    rows = rows.groupBy("doc_id").agg(F.min("row").alias("row")).orderBy("doc_id")
+    got = np.array([row.row for row in rows.collect()], dtype=float)
     if not len(got):
         return fit(np.zeros((0, 0)), np.zeros(0, dtype=bool))
     return fit(got[:, 1:], got[:, 0] == 1)

@@ -95,10 +95,12 @@ def calibrate(
     """Per stratum, the severity from which documents are rejected.
 
     ``judged`` has doc_id, stratum and severity; ``labels`` has doc_id and
-    quality (1: good). Only counts per stratum and severity are gathered.
+    quality (1: good). Only counts per stratum and severity are gathered. Rows
+    that share an id are one piece of evidence, that of the highest severity.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
-    counts = judged.join(good, "doc_id").groupBy("stratum", "severity").agg(F.count("*").alias("n"))
+    proof = judged.join(good, "doc_id").groupBy("doc_id").agg(F.max(F.struct("severity", "stratum")).alias("proof"))
+    counts = proof.groupBy("proof.stratum", "proof.severity").agg(F.count("*").alias("n"))
     counts = counts.checkpoint()
     strata = max(1, counts.select("stratum").distinct().count())
 

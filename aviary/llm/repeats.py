@@ -26,7 +26,8 @@ single strings instead, so no group grows with the corpus.
 Ids are integers. Rows without an id aren't compared and stay whole. Rows
 equal in id and text are one document and lose the same bytes; different
 texts of one id count as documents of their own, in the order of their
-digests. A null text counts as an empty one.
+digests. A null text counts as an empty one. Very long texts are searched in
+overlapping pieces.
 """
 
 from __future__ import annotations
@@ -113,7 +114,8 @@ def segments_of(ids: np.ndarray, texts: list[bytes], length: int, gram: int) ->
     begins = np.cumsum(sizes) - sizes
     joined = b"".join(texts)
     data = np.frombuffer(joined, np.uint8)
-    nothing = dict.fromkeys(("anchor", "doc_id", "start", "shape"), np.zeros(0, np.int64)) | {"segment": pa.array([], pa.binary())}
+    none = np.zeros(0, np.int64)
+    nothing = {"anchor": none, "segment": pa.array([], pa.binary()), "doc_id": none, "start": none, "shape": none}
     if len(data) < length:
         return nothing
     hashes = PrefixHashes(data)
@@ -154,19 +156,31 @@ def segments_of(ids: np.ndarray, texts: list[bytes], length: int, gram: int) ->
     }
 
 
-def find_segments(docs: DataFrame, length: int, gram: int) -> DataFrame:
+def find_segments(docs: DataFrame, length: int, gram: int, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The segments of all texts, some ``chunk_bytes`` of text at a time."""
+
+    def found(ids: list[int], texts: list[bytes], offset: int = 0) -> pa.RecordBatch:
+        columns = segments_of(np.array(ids, np.int64), texts, length, gram)
+        return pa.RecordBatch.from_pydict(columns | {"start": columns["start"] + offset})
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts, size = [], [], 0
             for doc_id, text in zip(*batch.columns):
-                ids.append(doc_id.as_py())
-                texts.append(text.as_py())
-                size += len(texts[-1])
-                if size > CHUNK_BYTES:
-                    yield pa.RecordBatch.from_pydict(segments_of(np.array(ids), texts, length, gram))
+                doc_id, text = doc_id.as_py(), text.as_py()
+                if len(text) > chunk_bytes:
+                    # Every string lies in one piece as a whole. Segments cut in two are matched as edges are.
+                    for at in range(0, len(text), chunk_bytes):
+                        yield found([doc_id], [text[at : at + chunk_bytes + length - 1]], at)
+                    continue
+                ids.append(doc_id)
+                texts.append(text)
+                size += len(text)
+                if size > chunk_bytes:
+                    yield found(ids, texts)
                     ids, texts, size = [], [], 0
             if ids:
-                yield pa.RecordBatch.from_pydict(segments_of(np.array(ids), texts, length, gram))
+                yield found(ids, texts)
 
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(find, SEGMENT_TYPE)
 
@@ -291,12 +305,14 @@ def repeated_one_by_one(pieces: DataFrame, length: int) -> DataFrame:
     return later.select("place.doc_id", "place.start", F.col("place.start").alias("last"))
 
 
-def repeated_ranges(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, max_segments: int = MAX_SEGMENTS) -> DataFrame:
+def repeated_ranges(
+    docs: DataFrame, length: int = LENGTH, gram: int = GRAM, max_segments: int = MAX_SEGMENTS, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """doc_id, start, last: ranges of string starts (bytes from 0) at which an earlier string begins anew."""
     in_anchor = Window.partitionBy("anchor").orderBy("segment", "doc_id", "start")
     # Rows without an anchor are settled; they are spread by their id.
     key = F.coalesce("anchor", F.xxhash64("doc_id", "start"))
-    met = find_segments(docs, length, gram).withColumn("settled", F.col("anchor").isNull()).withColumn("anchor", key)
+    met = find_segments(docs, length, gram, chunk_bytes).withColumn("settled", F.col("anchor").isNull()).withColumn("anchor", key)
     met = met.withColumns({"before": F.lag("segment").over(in_anchor), "after": F.lead("segment").over(in_anchor)})
     repeat = F.col("settled") | F.coalesce(F.col("before") == F.col("segment"), F.lit(False))
     met = met.select("anchor", "doc_id", "start", "shape", "settled", repeat.alias("repeat"), F.coalesce("before", "after").isNotNull().alias("company"))

@@ -7,9 +7,9 @@ hash prefix, a little finer than an even spread would need; where a shard
 doesn't fit even then, its rows alone are counted again with more bits.
 
 The hash covers all columns, so rows that share an id, or any other value,
-still part. Only rows equal in every column stay together; a single row or a
-set of equal rows above the limit makes a shard of its own that is marked
-``over_limit``.
+still part. Rows equal in every column have one address; where they fill more
+than a shard, they are numbered and dealt to as many as they need. Only a
+single row above the limit makes a shard that is marked ``over_limit``.
 
 Everything runs as column expressions. Nulls are hashed like other values and
 a null text has no bytes. An empty table has no shards.
@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aviary.llm.storage import free_name, stored
@@ -71,7 +71,44 @@ def assign_shards(rows: DataFrame, size: Column, max_bytes: int = SHARD_BYTES, k
     # The leading bits as text: unique among shards, and the shards sort in the order of the hash.
     bits_text = F.substring(F.lpad(F.bin("address"), HASH_BITS, "0"), F.lit(1), depth)
     placed = known.select(*keep, "n_bytes", bits_text.alias("shard"))
-    sizes = placed.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"), F.count("*").alias("shard_rows"))
+    sizes = shard_sizes(placed)
+    copies = (F.col("shard_bytes") > max_bytes) & (F.col("shard_rows") > 1)
+    if not sizes.where(copies).isEmpty():
+        placed = deal_copies(placed.join(sizes, "shard"), copies, max_bytes).select(*keep, "n_bytes", "shard")
+        sizes = shard_sizes(placed)
     return placed.join(sizes, "shard").select(
         *keep, "n_bytes", "shard", "shard_bytes", "shard_rows", (F.col("shard_bytes") > max_bytes).alias("over_limit")
     )
+
+
+def shard_sizes(placed: DataFrame) -> DataFrame:
+    return placed.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"), F.count("*").alias("shard_rows"))
+
+
+def deal_copies(placed: DataFrame, copies: Column, max_bytes: int) -> DataFrame:
+    """Deal the rows of shards that hold ``copies`` of one row to shards of their own, ``-`` and a number added to the name.
+
+    Each task numbers the copies it has, and the tasks before it say where its numbers begin.
+    """
+    task, number, before = (free_name(placed, name) for name in ("task", "number", "before"))
+    in_task = Window.partitionBy(task, "shard").orderBy(number)
+    rows = stored(placed.where(copies).withColumn(number, F.monotonically_increasing_id()), "shard_copies")
+    rows = rows.withColumn(task, F.shiftright(number, 33))
+    held = rows.groupBy("shard", task).agg(F.count("*").alias(before))
+    held = held.withColumn(before, F.sum(before).over(Window.partitionBy("shard").orderBy(task)) - F.col(before))
+    fitting = F.greatest(F.lit(1), F.floor(F.lit(max_bytes) / F.col("n_bytes")))
+    dealt = rows.withColumn(number, F.row_number().over(in_task) - 1).join(held, ["shard", task])
+    dealt = dealt.withColumn("shard", F.concat_ws("-", "shard", F.floor((F.col(number) + F.col(before)) / fitting)))
+    return placed.where(~copies).unionByName(dealt.select(*placed.columns))
+
+
+def write_shards(rows: DataFrame, text: str, path: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Write ``rows`` to the new folder ``path``, each shard as a folder of its own; returns the name and size of each.
+
+    The column ``text`` gives the size. A task holds a shard at a time, and no shard is above the limit.
+    """
+    name = free_name(rows, "shard")
+    content = F.struct(*rows.columns).alias("row")
+    placed = stored(assign_shards(rows.select(content), F.octet_length(f"row.{text}"), max_bytes, ("row",)), "placed")
+    placed.repartition("shard").select("row.*", F.col("shard").alias(name)).write.partitionBy(name).parquet(path)
+    return placed.select("shard", "shard_bytes", "shard_rows", "over_limit").distinct()

@@ -15,8 +15,9 @@ headers, block and payload lengths and the payload digest. A damaged record
 ends the job with an error that names the archive.
 
 Nulls: a null payload is stored as an empty one, a null URL as an empty
-target; pages without an id are left out. Repeated page ids are kept apart
-and refer to the smallest id with their payload.
+target. A page without an id gets a record id of its own; it refers to the
+smallest id with its payload, if any page has one. Repeated page ids are kept
+apart and refer to the smallest id with their payload.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import struct
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -58,17 +60,18 @@ def headers(lines: dict[str, object]) -> bytes:
     return b"".join(f"{name}: {value}\r\n".encode() for name, value in lines.items())
 
 
-def write_record(page_id: int, url: str, payload: bytes, first_id: int, date: str) -> bytes:
+def write_record(page_id: int | None, url: str, payload: bytes, first_id: int | None, date: str) -> bytes:
     """One WARC record: the HTTP response, or for a revisit its headers alone."""
+    record_id = f"<urn:uuid:{uuid.uuid4()}>" if page_id is None else f"<urn:page:{page_id}>"
     block = b"HTTP/1.1 200 OK\r\n" + headers(
         {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
     ) + b"\r\n"
     fields = {
-        "WARC-Type": "response", "WARC-Record-ID": f"<urn:page:{page_id}>", "WARC-Date": date,
+        "WARC-Type": "response", "WARC-Record-ID": record_id, "WARC-Date": date,
         "WARC-Target-URI": "".join(url.split()), "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
         "Content-Type": "application/http;msgtype=response",
     }
-    if first_id == page_id:
+    if first_id is None or first_id == page_id:
         block += payload
     else:
         fields |= {"WARC-Type": "revisit", "WARC-Refers-To": f"<urn:page:{first_id}>", "WARC-Profile": REVISIT_PROFILE}
@@ -85,8 +88,9 @@ def read_headers(data: bytes) -> tuple[bytes, dict[str, str], bytes]:
     return first, {name.strip().lower(): value.strip() for name, _, value in fields}, rest
 
 
-def page_number(record_id: str) -> int:
-    return int(record_id.removeprefix("<urn:page:").removesuffix(">"))
+def page_number(record_id: str) -> int | None:
+    """The page id in a record id; null for pages without one."""
+    return int(record_id.removeprefix("<urn:page:").removesuffix(">")) if record_id.startswith("<urn:page:") else None
 
 
 def read_record(data: bytes) -> dict:
@@ -125,13 +129,18 @@ def with_first_page(pages: DataFrame, archives: int) -> DataFrame:
     and only repeated payloads take part in the join.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    rows = pages.where("page_id is not null").select("page_id", F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload"))
+    everything = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload"))
+    rows, nameless = everything.where("page_id is not null"), everything.where("page_id is null")
     digests = rows.select("page_id", F.sha2("payload", 256).alias("digest"))
-    repeated = digests.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.max("page_id").alias("last_id"))
-    repeated = repeated.where("first_id < last_id")
+    by_digest = digests.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.max("page_id").alias("last_id"))
+    repeated = by_digest.where("first_id < last_id")
     later = digests.join(repeated, "digest").where("page_id > first_id").groupBy("page_id", "digest").agg(F.min("first_id").alias("first_id"))
     dealt = rows.withColumn("digest", F.sha2("payload", 256)).repartition(archives, "page_id", "digest")
-    return dealt.join(later, ["page_id", "digest"], "left").select("page_id", "url", "payload", F.coalesce("first_id", "page_id").alias("first_id"))
+    named = dealt.join(later, ["page_id", "digest"], "left").select("page_id", "url", "payload", F.coalesce("first_id", "page_id").alias("first_id"))
+    if nameless.isEmpty():
+        return named
+    found = nameless.withColumn("digest", F.sha2("payload", 256)).join(by_digest, "digest", "left")
+    return named.union(found.select("page_id", "url", "payload", "first_id"))
 
 
 def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", archive_bytes: int = ARCHIVE_BYTES) -> None:

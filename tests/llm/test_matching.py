@@ -105,8 +105,9 @@ def test_repeated_passages(spark):
     docs += [(200, None), (201, ""), (202, "a" * 500), (203, "ab" * 200), (204, docs[3][1])]
     table = spark.createDataFrame([(*d, 1) for d in docs], "doc_id bigint, text string, start int")
     expected = kept_bytes(docs, 30)
-    for max_segments in (2_000, 3):  # sorted groups, and single strings for common anchors
-        left = repeats.remove_repeats(table, 30, gram=8, max_segments=max_segments).collect()
+    # Sorted groups; single strings for common anchors; long texts in pieces.
+    for options in ({}, {"max_segments": 3}, {"chunk_bytes": 70}):
+        left = repeats.remove_repeats(table, 30, gram=8, **options).collect()
         assert {r.doc_id: bytes(r.kept) for r in left} == expected
         assert all(r.n_bytes - r.n_removed == len(r.kept) for r in left)
 

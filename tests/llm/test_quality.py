@@ -72,3 +72,19 @@ def test_ranking_of_odd_rows(spark):
     for ranking in (none, one, both):
         scores = [row.score for row in quality_ranking.rank(docs, ranking).collect()]
         assert len(scores) == 5 and all(0 <= s <= 1 for s in scores)
+
+
+def test_repeated_rows_prove_nothing_more(spark):
+    labels = spark.createDataFrame([(i, 1) for i in range(700)], "doc_id bigint, quality int")
+    once = spark.createDataFrame([(1, "en", 0)], "doc_id bigint, stratum string, severity int")
+    many = spark.createDataFrame([(i, "en", 0) for i in range(700)], "doc_id bigint, stratum string, severity int")
+    level = lambda table: quality_rules.calibrate(table, labels).first().reject_from
+    repeated = once.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(700)))).drop("n")
+    assert level(repeated) == level(once) == quality_rules.LEVELS + 1 > level(many)
+
+
+def test_rows_of_one_id_count_once_in_the_fit(spark):
+    rows = [(i, prose(i) if i % 2 else JUNK + str(i)) for i in range(60)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id bigint, quality int")
+    ranking = [quality_ranking.train(spark.createDataFrame(r, "doc_id bigint, text string"), labels) for r in (rows, rows + [rows[3]] * 90)]
+    assert ranking[0] == ranking[1]

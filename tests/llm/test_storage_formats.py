@@ -33,7 +33,7 @@ def test_archives_give_back_every_page(spark):
     pages += [(60, None, None), (61, "x\ny", ""), (62, "", "é" * 70_000), (None, "u", "gone")]
     table = spark.createDataFrame([(*p, "own") for p in pages], "page_id bigint, url string, html string, frame string")
     records = {r.page_id: r for r in web_archive.archive(table.repartition(3)).collect()}
-    assert len(records) == 63
+    assert len(records) == 64 and bytes(records[None].payload) == b"gone"
     for page_id, _, html in pages[:-1]:
         payload, record = (html or "").encode(), records[page_id]
         first = min(p[0] for p in pages[:-1] if (p[2] or "").encode() == payload)
@@ -53,6 +53,27 @@ def test_damaged_records_are_noticed():
         list(web_archive.split_frames(memoryview(record)))
 
 
+def test_pages_without_an_id_are_archived(spark):
+    pages = [(None, "https://a.org/", "one"), (None, "https://b.org/", "one"), (None, None, "two"), (None, None, "two"), (4, "c", "one"), (9, "d", "one")]
+    table = spark.createDataFrame(pages, "page_id bigint, url string, html string")
+    records = web_archive.archive(table).select("page_id", "url", "record_type", "refers_to").collect()
+    assert sorted(map(tuple, records), key=repr) == sorted([
+        (None, "https://a.org/", "revisit", 4), (None, "https://b.org/", "revisit", 4), (None, "", "response", None),
+        (None, "", "response", None), (4, "c", "response", None), (9, "d", "revisit", 4)], key=repr)
+
+
+def test_equal_rows_part_where_they_fill_a_shard(spark, tmp_path):
+    rows = [(1, "x" * 30, "copy")] * 200 + [(i, "y" * (i % 40), None) for i in range(300)] + [(5, "z" * 500, "long")] * 2
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, shard string").repartition(7)
+    path = str(tmp_path / "shards")
+    sizes = shards.write_shards(table, "text", path, max_bytes=400).collect()
+    assert all(r.shard_bytes <= 400 or r.shard_rows == 1 for r in sizes) and sum(r.over_limit for r in sizes) == 2
+    written = spark.read.parquet(path)
+    assert sorted(map(repr, written.select(*table.columns).collect())) == sorted(map(repr, table.collect()))
+    held = {str(r[0] or ""): (r.n, r.rows) for r in written.groupBy(written.columns[-1]).agg(F.sum(F.octet_length("text")).alias("n"), F.count("*").alias("rows")).collect()}
+    assert {n for n in held.values()} == {(r.shard_bytes, r.shard_rows) for r in sizes} and len(held) == len(sizes)
+
+
 def test_shards_fit_their_limit(spark):
     rows = [(i % 3, "x" * (i % 50), i) for i in range(900)] + [(7, "y" * 900, 0), (None, None, None)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, shard bigint")
@@ -73,7 +94,7 @@ def test_shards_fit_their_limit(spark):
     assert shards.assign_shards(table.limit(0), F.octet_length("text")).count() == 0
 
 
-def test_equal_rows_above_the_limit_are_marked(spark):
+def test_equal_rows_fit_the_limit_too(spark):
     table = spark.createDataFrame([(1, "z" * 60)] * 5 + [(2, "a" * 60)], "doc_id bigint, text string")
     placed = shards.assign_shards(table, F.octet_length("text"), max_bytes=100).collect()
-    assert sorted((r.doc_id, r.shard_bytes, r.over_limit) for r in placed) == [(1, 300, True)] * 5 + [(2, 60, False)]
+    assert sorted((r.doc_id, r.shard_bytes, r.over_limit) for r in placed) == [(1, 60, False)] * 5 + [(2, 60, False)]
