@@ -1,10 +1,10 @@
 """Joins of fact tables with dimension tables.
 
-A dimension is broadcast to every task only after its row count has been
-checked against a bound; above the bound the join is left to a shuffle
+A dimension is broadcast to every task only after its rows and bytes have
+been checked against bounds; above them the join is left to a shuffle
 (sort-merge, with adaptive execution free to switch strategy at run
-time). The count runs on the dimension alone, which is small by nature
-(a label list, a name file, the national grid), so the check is cheap.
+time). The check runs on the dimension alone, which is small by nature
+(a label list, a name file, the national grid), so it is cheap.
 """
 
 from __future__ import annotations
@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aviary.settings import BROADCAST_MAX_ROWS
+from aviary.settings import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS
 
 
 def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows (counted, not estimated)."""
-    return dim.limit(max_rows + 1).count() <= max_rows
+    """True when ``dim`` has at most ``max_rows`` rows and its values, written as text, ``BROADCAST_MAX_BYTES``."""
+    rows, size = dim.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return rows <= max_rows and (size or 0) <= BROADCAST_MAX_BYTES
 
 
 def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -42,7 +42,8 @@ def lookup_identifier(taxonomy: DataFrame) -> DataFrame:
 def reconcile_species(labels: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """species, label_index, finbif_species, identifier for every label."""
     exact = match_exact_name(labels, taxonomy)
-    synonym = match_synonym(labels, taxonomy)
+    # Most labels have an exact name; only the others are compared with the synonym texts.
+    synonym = match_synonym(labels.join(exact, on="species", how="left_anti"), taxonomy)
     named = (
         labels.join(exact, on="species", how="left")
         .join(synonym, on="species", how="left")

@@ -221,7 +221,7 @@ def square_filter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("ykj_n").alias("n"), F.col("ykj_e").alias("e")
     ).distinct()
     recorded = ops.recorded_species(d["square_docs"], "literal").select(
-        "n", "e", F.col("species_id").alias("identifier"), F.lit(True).alias("recorded")
+        "n", "e", F.col("species_id").alias("identifier"), F.lit(False).alias("candidate")
     )
     keys = ops.atlas_keys(
         d["squares"], d["square_docs"], d["expectations"], ops.name_lookup(d["bird_names"]),
@@ -230,10 +230,10 @@ def square_filter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = (
         _observation_counts(atlas_input(spark, data_dir))
         .join(squares, on=["n", "e"], how="left_semi")
-        .join(_bounded(recorded), on=["n", "e", "identifier"], how="left")
-        .join(_bounded(keys), on=["n", "e", "identifier"], how="left")
+        # No candidate is recorded, so a key has one of both flags at most.
+        .join(_bounded(recorded.unionByName(keys)), on=["n", "e", "identifier"], how="left")
     )
-    kept = F.col("identifier").isNotNull() & F.col("recorded").isNull()
+    kept = F.col("identifier").isNotNull() & F.coalesce("candidate", F.lit(True))
     per_square = counts.groupBy("n", "e").agg(
         F.sum("rows").alias("observations"),
         F.sum(F.when(kept, F.col("rows")).otherwise(0)).alias("after_exclusion"),

@@ -93,7 +93,9 @@ def summarise(observations: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def density_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summarise(clean(spark, data_dir), clip_hex_cells(spark, data_dir))
+    """Figures over the clean observations, which are stored once, and over the cells made from them."""
+    cleaned = store_table(clean(spark, data_dir), "clean_observations")
+    return summarise(cleaned, land_cells(cleaned, rings(spark, data_dir)))
 
 
 def _ring_text(ring: Column) -> Column:

@@ -37,8 +37,9 @@ def occurrence_export(spark: SparkSession, data_dir: str, out_dir: str | None =
         *[F.min(c).alias(c) for c in ("event_date", "user_anon", "time", "lat", "lon")],
         F.count_distinct("result_id").alias("detections"), F.max("prediction").alias("best_prediction"),
     )
+    records = store_table(records, "occurrence_records")
     sink_parquet(records, f"{path}/records")
-    return spark.read.parquet(f"{path}/records")
+    return records
 
 
 def take_delivery(spark: SparkSession, path: str, delivery: DataFrame, recordings: DataFrame, species_list: DataFrame) -> int:

@@ -15,6 +15,7 @@ from aviary.session import input_job_dir
 from aviary.settings import ATLAS_FIRST_MONTH, ATLAS_LAST_MONTH
 from aviary.sources.sinks import sink_parquet
 from aviary.sources.tables import describe_schema, read_input
+from aviary.sources.versions import publish, read_version
 
 
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,23 +51,31 @@ def atlas_input(spark: SparkSession, data_dir: str) -> DataFrame:
     ))
 
 
+def written(rows: DataFrame, name: str, data_dir: str, out_dir: str | None) -> DataFrame:
+    """Write ``rows`` as Parquet, replacing earlier output, and return the written table.
+
+    Without ``out_dir`` each run publishes a new version, so results of
+    earlier runs that are still in use stay readable.
+    """
+    spark = rows.sparkSession
+    if out_dir:
+        return spark.read.parquet(sink_parquet(rows, out_dir))
+    path = input_job_dir(spark, name, data_dir)
+    return read_version(spark, path, name, publish(spark, path, {name: rows}))
+
+
 def prepare_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the observation fact table and write it as Parquet, replacing earlier output.
+    """Build the observation fact table and write it as Parquet.
 
-    Returns the written table. Raw values are bound to the declared
-    schemas by name; a non-null date without three integer parts fails
-    the run.
+    Raw values are bound to the declared schemas by name; a non-null date
+    without three integer parts fails the run.
     """
-    path = out_dir or input_job_dir(spark, "observations", data_dir)
-    sink_parquet(prepared(spark, data_dir), path)
-    return spark.read.parquet(path)
+    return written(prepared(spark, data_dir), "observations", data_dir, out_dir)
 
 
 def add_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Grid every positioned observation and write the gridded table as Parquet."""
-    path = out_dir or input_job_dir(spark, "observations_ykj", data_dir)
-    sink_parquet(gridded(spark, data_dir), path)
-    return spark.read.parquet(path)
+    return written(gridded(spark, data_dir), "observations_ykj", data_dir, out_dir)
 
 
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:

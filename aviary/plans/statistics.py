@@ -66,17 +66,15 @@ def approx_confidence_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recordings, observations, species and active months per user.
 
-    Equal combinations are counted first: several distinct counts make
-    Spark copy every row, and this way it copies the smaller table.
+    Species and months are few, so they are gathered as sets beside the one
+    distinct count; several distinct counts would copy every row.
     """
-    parts = prepared(spark, data_dir).where(F.col("user_anon").isNotNull()).groupBy(
-        "user_anon", "rec_id", "finbif_species", "year", "month"
-    ).agg(F.count(F.lit(1)).alias("rows"))
-    return parts.groupBy("user_anon").agg(
+    month = F.when(F.col("year").isNotNull() & F.col("month").isNotNull(), F.struct("year", "month"))
+    return prepared(spark, data_dir).where(F.col("user_anon").isNotNull()).groupBy("user_anon").agg(
         F.count_distinct("rec_id").alias("recordings"),
-        F.sum("rows").alias("observations"),
-        F.count_distinct("finbif_species").alias("species"),
-        F.count_distinct("year", "month").alias("months"),
+        F.count(F.lit(1)).alias("observations"),
+        F.size(F.collect_set("finbif_species")).cast("long").alias("species"),
+        F.size(F.collect_set(month)).cast("long").alias("months"),
     )
 
 

@@ -63,6 +63,7 @@ TOP_K = 10
 # Confidence histogram bins.
 HISTOGRAM_BINS = 100
 
-# Largest dimension (rows) that jobs broadcast to every task; bigger
+# Largest dimension that jobs broadcast to every task; bigger
 # dimensions are joined with a shuffle instead.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256_000_000

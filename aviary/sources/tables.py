@@ -54,18 +54,27 @@ def scan_parquet(
     return df
 
 
+def fields_span_lines(spark: SparkSession, path: str) -> bool:
+    """True when a quoted field of a delimited file may hold a line break: some line has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def scan_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str) -> DataFrame:
     """Read a delimited export with a header row and bind it by column name.
 
     Every column is read as text and cast afterwards, so the header decides
     which value lands in which column. Casts follow ANSI rules: a value that
     does not parse fails the run instead of turning silently into null.
+
+    Many tasks read one large file, unless a field holds a line break: then a
+    record's end can't be told from within the file, and one task reads it all.
     """
     raw = (
         spark.read.option("header", True)
         .option("sep", sep)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", fields_span_lines(spark, path))
         .option("inferSchema", False)
         .csv(path)
     )

@@ -341,6 +341,24 @@ def test_raw_file_readers(spark, tmp_path):
     assert lookup == {"MX.1": "peippo"}
 
 
+def test_large_exports_are_read_by_several_tasks(spark, tmp_path):
+    from aviary.sources.tables import scan_csv
+
+    header, row = "species,count,breedingtime,finbif_species,identifier\n", '"Parus ""maj"", or",{},early,,MX.1\n'
+    plain, spanning = tmp_path / "plain.csv", tmp_path / "spanning.csv"
+    plain.write_text(header + "".join(row.format(i) for i in range(4000)))
+    spanning.write_text(header + '"two\nlines",1,,,\n' + row.format(2))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        got = scan_csv(spark, str(plain), schemas.SPECIES_LIST)
+        assert got.select(F.spark_partition_id()).distinct().count() > 3
+        assert sorted(r["count"] for r in got.where("species = 'Parus \"maj\", or'").collect()) == list(range(4000))
+        assert [r.species for r in scan_csv(spark, str(spanning), schemas.SPECIES_LIST).collect()] == ["two\nlines", 'Parus "maj", or']
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_csv_binding_and_single_header_round_trip(spark, tmp_path):
     from aviary.sources.sinks import read_csv_one_header, sink_csv_one_header
     from aviary.sources.tables import scan_csv
