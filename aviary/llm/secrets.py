@@ -72,23 +72,28 @@ def spans_of(text: Column, pattern: str, kind: str, group: int = 0, min_length:
 
     The gaps between the matches and the matches themselves add up to the places.
     """
-    gaps, whole = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    read = F.struct(
+        F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("whole"),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("values"),
+    )
 
-    def ends(measure) -> Column:
-        return running_sum(F.zip_with(F.slice(gaps, F.lit(1), F.size(whole)), whole, lambda g, m: measure(g) + measure(m)))
+    def placed(read: Column) -> Column:
+        gaps, whole = F.slice(read["gaps"], F.lit(1), F.size(read["whole"])), read["whole"]
 
-    matches = F.arrays_zip(
-        whole.alias("whole"), F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
-        ends(F.length).alias("end"), ends(F.octet_length).alias("to"),
-    )
-    found = F.transform(
-        F.filter(matches, lambda m: F.length(m["value"]) >= min_length),
-        lambda m: F.struct(
-            (m["end"] - F.length(m["whole"])).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), m["end"].alias("end"),
-            F.xxhash64(m["value"]).alias("value"), (m["to"] - F.octet_length(m["whole"])).alias("from"), m["to"].alias("to"),
-        ),
-    )
-    return F.when(text.rlike(pattern), found.cast(f"array<{SPAN}>")).otherwise(F.array().cast(f"array<{SPAN}>"))
+        def ends(measure) -> Column:
+            return running_sum(F.zip_with(gaps, whole, lambda g, m: measure(g) + measure(m)))
+
+        matches = F.arrays_zip(
+            whole.alias("whole"), read["values"].alias("value"), ends(F.length).alias("end"), ends(F.octet_length).alias("to"))
+        return F.transform(
+            F.filter(matches, lambda m: F.length(m["value"]) >= min_length),
+            lambda m: F.struct(
+                (m["end"] - F.length(m["whole"])).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), m["end"].alias("end"),
+                F.xxhash64(m["value"]).alias("value"), (m["to"] - F.octet_length(m["whole"])).alias("from"), m["to"].alias("to"),
+            ),
+        ).cast(f"array<{SPAN}>")
+
+    return F.when(text.rlike(pattern), bound(read, placed)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def base_spans(text: Column) -> Column:
