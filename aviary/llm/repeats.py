@@ -19,9 +19,12 @@ times, so three steps find the few that need it:
    Equal neighbours in that order are compared byte by byte before they count.
 
 Each task merges equal segments of its own before anything is shuffled, after
-comparing their bytes; across tasks they meet by a cryptographic digest. An
-anchor with more than ``MAX_SEGMENTS`` different segments is dealt out by the
-single strings instead, so no group grows with the corpus.
+comparing their bytes; across tasks they meet by a cryptographic digest. Around
+a line that many documents share lie as many different segments: where a task
+finds more than ``MANY`` of them, it deals them out by their content and leaves
+one mark at the anchor, so that segments of other tasks know of them. An anchor
+with more than ``MAX_SEGMENTS`` different segments left is dealt out by the
+single strings, so no group grows with the corpus.
 
 Ids are integers. Rows without an id aren't compared and stay whole. Rows
 equal in id and text are one document and lose the same bytes; different
@@ -49,6 +52,10 @@ GRAM = 20
 MAX_SEGMENTS = 2_000
 DIGEST_BYTES = 16
 CHUNK_BYTES = 2_000_000
+#: Different segments around one anchor, in one chunk, from which on they are dealt out by content.
+MANY = 16
+#: Marks such segments, above all other bits of a ``shape``.
+DEALT = 1 << 40
 #: Odd, so that each has an inverse modulo 2**64; the second serves after a collision.
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 
@@ -101,12 +108,13 @@ def joined_ranges(docs: np.ndarray, start: np.ndarray, last: np.ndarray) -> tupl
     return docs[first], start[first], last[np.append(first[1:], len(docs)) - 1] if len(docs) else last
 
 
-def segments_of(ids: np.ndarray, texts: list[bytes], length: int, gram: int) -> dict[str, pa.Array]:
+def segments_of(ids: np.ndarray, texts: list[bytes], length: int, gram: int, many: int = MANY) -> dict[str, pa.Array]:
     """``SEGMENT_TYPE`` columns for a few documents.
 
     ``shape`` holds where the anchor lies in a segment and how many strings
     start in it. Segments that repeat an earlier one of the same documents
-    come as joined ranges without an anchor, ``shape`` being their length.
+    come as joined ranges without an anchor, ``shape`` being their length. An
+    anchor whose segments are ``DEALT`` out comes with an empty segment too.
     """
     order = np.argsort(ids, kind="stable")
     ids, texts = ids[order], [texts[i] for i in order.tolist()]
@@ -147,20 +155,23 @@ def segments_of(ids: np.ndarray, texts: list[bytes], length: int, gram: int) ->
     docs, begin, end = joined_ranges(ids[doc[repeat]], low[repeat], (last - begins[doc])[repeat])
     kept = ~repeat
     digests = [blake2b(joined[a:b], digest_size=DIGEST_BYTES).digest() for a, b in zip(start[kept].tolist(), (last + length)[kept].tolist())]
+    own, group, size = np.unique(grams[at[kept]].view(np.int64), return_inverse=True, return_counts=True)
+    marks = own[size > many]
+    nowhere = np.zeros(len(marks), np.int64)
     return {
-        "anchor": pa.concat_arrays([pa.array(grams[at[kept]].view(np.int64)), pa.nulls(len(docs), pa.int64())]),
-        "segment": pa.array(digests + [None] * len(docs), pa.binary()),
-        "doc_id": np.concatenate([ids[doc[kept]], docs]),
-        "start": np.concatenate([low[kept], begin]),
-        "shape": np.concatenate([shape[kept], end - begin]),
+        "anchor": pa.concat_arrays([pa.array(own[group]), pa.nulls(len(docs), pa.int64()), pa.array(marks)]),
+        "segment": pa.array(digests + [None] * len(docs) + [b""] * len(marks), pa.binary()),
+        "doc_id": np.concatenate([ids[doc[kept]], docs, nowhere]),
+        "start": np.concatenate([low[kept], begin, nowhere]),
+        "shape": np.concatenate([shape[kept] | np.where(size[group] > many, DEALT, 0), end - begin, nowhere]),
     }
 
 
-def find_segments(docs: DataFrame, length: int, gram: int, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def find_segments(docs: DataFrame, length: int, gram: int, chunk_bytes: int = CHUNK_BYTES, many: int = MANY) -> DataFrame:
     """The segments of all texts, some ``chunk_bytes`` of text at a time."""
 
     def found(ids: list[int], texts: list[bytes], offset: int = 0) -> pa.RecordBatch:
-        columns = segments_of(np.array(ids, np.int64), texts, length, gram)
+        columns = segments_of(np.array(ids, np.int64), texts, length, gram, many)
         return pa.RecordBatch.from_pydict(columns | {"start": columns["start"] + offset})
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -306,17 +317,21 @@ def repeated_one_by_one(pieces: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_ranges(
-    docs: DataFrame, length: int = LENGTH, gram: int = GRAM, max_segments: int = MAX_SEGMENTS, chunk_bytes: int = CHUNK_BYTES
+    docs: DataFrame, length: int = LENGTH, gram: int = GRAM, max_segments: int = MAX_SEGMENTS, chunk_bytes: int = CHUNK_BYTES, many: int = MANY
 ) -> DataFrame:
     """doc_id, start, last: ranges of string starts (bytes from 0) at which an earlier string begins anew."""
-    in_anchor = Window.partitionBy("anchor").orderBy("segment", "doc_id", "start")
+    in_group = Window.partitionBy("group").orderBy("segment", "doc_id", "start")
+    settled, dealt = F.col("anchor").isNull(), F.col("anchor").isNotNull() & (F.col("shape") >= DEALT)
     # Rows without an anchor are settled; they are spread by their id.
-    key = F.coalesce("anchor", F.xxhash64("doc_id", "start"))
-    met = find_segments(docs, length, gram, chunk_bytes).withColumn("settled", F.col("anchor").isNull()).withColumn("anchor", key)
-    met = met.withColumns({"before": F.lag("segment").over(in_anchor), "after": F.lead("segment").over(in_anchor)})
-    repeat = F.col("settled") | F.coalesce(F.col("before") == F.col("segment"), F.lit(False))
-    met = met.select("anchor", "doc_id", "start", "shape", "settled", repeat.alias("repeat"), F.coalesce("before", "after").isNotNull().alias("company"))
-    met = stored(met.where("repeat or company").drop("company"), "segments")
+    group = F.when(settled, F.xxhash64("doc_id", "start")).when(dealt, F.xxhash64("segment")).otherwise(F.col("anchor"))
+    met = find_segments(docs, length, gram, chunk_bytes, many).withColumn("group", group)
+    met = met.withColumns({"before": F.lag("segment").over(in_group), "after": F.lead("segment").over(in_group)})
+    repeat = settled | F.coalesce(F.col("before") == F.col("segment"), F.lit(False))
+    company = dealt | F.coalesce("before", "after").isNotNull()
+    met = met.where(settled | (F.octet_length("segment") > 0)).where(repeat | company).select(
+        "anchor", "doc_id", "start", F.col("shape").bitwiseAND(F.lit(DEALT - 1)).alias("shape"), settled.alias("settled"), repeat.alias("repeat")
+    )
+    met = stored(met, "segments")
     last = F.col("start") + F.when(F.col("settled"), F.col("shape")).otherwise(F.col("shape").bitwiseAND(F.lit(0xFFFF)))
     whole = met.where("repeat").select("doc_id", "start", last.alias("last"))
 

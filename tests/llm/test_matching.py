@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from aviary.llm import decontaminate, repeats, simhash
 from aviary.operators.components import connected_components
@@ -105,13 +106,24 @@ def test_repeated_passages(spark):
     docs += [(200, None), (201, ""), (202, "a" * 500), (203, "ab" * 200), (204, docs[3][1])]
     table = spark.createDataFrame([(*d, 1) for d in docs], "doc_id bigint, text string, start int")
     expected = kept_bytes(docs, 30)
-    # Sorted groups; single strings for common anchors; long texts in pieces.
-    for options in ({}, {"max_segments": 3}, {"chunk_bytes": 70}):
+    # Sorted groups; single strings for common anchors; long texts in pieces; common anchors dealt out in some chunks.
+    for options in ({}, {"max_segments": 3}, {"chunk_bytes": 70}, {"chunk_bytes": 900, "many": 1}):
         left = repeats.remove_repeats(table, 30, gram=8, **options).collect()
         assert {r.doc_id: bytes(r.kept) for r in left} == expected
         assert all(r.n_bytes - r.n_removed == len(r.kept) for r in left)
 
 
+def test_segments_around_a_common_line_spread(spark):
+    line = "a line that every document of the collection holds somewhere in its text, word for word, as a footer does, and then some more"
+    docs = spark.range(1, 3001).selectExpr("id as doc_id", f"concat(sha2(string(id), 512), '{line}', sha2(string(-id), 512)) as text")
+    rows = repeats.find_segments(docs.repartition(8), repeats.LENGTH, repeats.GRAM).where("anchor is not null")
+    left = rows.where(F.col("shape") < repeats.DEALT).groupBy("anchor").count().agg(F.max("count")).first()[0]
+    assert rows.groupBy("anchor").count().agg(F.max("count")).first()[0] > 1000
+    assert left <= 8 * (repeats.MANY + 1)
+    removed = repeats.remove_repeats(docs).groupBy("n_removed").count().collect()
+    assert sorted(map(tuple, removed))[0] == (0, 1) and all(r.n_removed >= len(line) for r in removed if r.n_removed)
+
+
 def test_rows_that_share_an_id_are_compared_too(spark):
     text = "the same passage in every row, and long enough to count"
     table = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text), (3, text)], "doc_id bigint, text string")
