@@ -1,8 +1,10 @@
 """Quality measures, rules and ranking against plain Python versions."""
 
 import re
+from collections import Counter
 from math import comb
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,3 +90,44 @@ def test_rows_of_one_id_count_once_in_the_fit(spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id bigint, quality int")
     ranking = [quality_ranking.train(spark.createDataFrame(r, "doc_id bigint, text string"), labels) for r in (rows, rows + [rows[3]] * 90)]
     assert ranking[0] == ranking[1]
+
+
+def test_pair_weights_have_the_lowest_loss():
+    rng = np.random.default_rng(3)
+    differences = rng.normal(size=(400, 4)) + [0.5, 0, -1, 0.1]
+    weights = quality_ranking.fit_pairs(differences)
+
+    def loss(w):
+        return np.log1p(np.exp(-differences @ w)).mean() + quality_ranking.RIDGE / 2 * w @ w
+
+    assert all(loss(weights) < loss(weights + step) for step in rng.normal(scale=0.05, size=(200, 4)))
+
+
+def test_verdicts_match_a_loop_over_all_documents(spark):
+    marks = lambda n: "".join(f" #{k}$" for k in range(n))
+    docs = [(i, prose(i) + marks(i // 9 if i % 197 == 0 else 0), "en" if i % 2 else "fr") for i in range(1500)]
+    docs += [(i, prose(i) + marks(i - 1500), "en" if i % 2 else "fr") for i in range(1500, 1620)]
+    docs += [(1700, "same words " * 40, "en"), (1701, "few words", "en"), (1702, prose(5) + " !" * 70, "fi")]
+    labelled = set(range(1500))
+    severity, base_failed = {}, {}
+    for doc_id, text, _ in docs:
+        m = dict(zip(MEASURES, measure_text(text.encode())))
+        m["n_letters"] = m["n_upper"] + m["n_lower"]
+        severity[doc_id] = max(sum(m[a] > cutoff * m[b] for cutoff in cutoffs) for a, b, cutoffs in quality_rules.SHARES)
+        base_failed[doc_id] = m["n_words"] < 50 or 100 * m["n_repeat_words"] > 50 * m["n_words"]
+    reject_from = {"fi": 99}
+    for lang in ("en", "fr"):
+        good = Counter(severity[i] for i, _, own in docs if own == lang and i in labelled)
+        n, level = good.total(), quality_rules.LEVELS + 1
+        while level > 1:
+            gone = sum(count for found, count in good.items() if found >= level - 1)
+            if sum(comb(n, k) * 0.01**k * 0.99 ** (n - k) for k in range(gone + 1)) > 0.05 / 2:
+                break
+            level -= 1
+        reject_from[lang] = level
+    expected = {i for i, _, lang in docs if not base_failed[i] and severity[i] < reject_from[lang]}
+    assert 1702 in expected and all(any(not base_failed[i] and i not in expected for i, _, own in docs if own == lang) for lang in ("en", "fr"))
+
+    table = spark.createDataFrame(docs, "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in labelled], "doc_id bigint, quality int")
+    assert {r.doc_id for r in quality_rules.keep_good(table, labels).collect()} == expected
