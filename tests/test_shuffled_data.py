@@ -40,6 +40,18 @@ def batches(spark, job, path):
     return spark.read.text(f"{checkpoint}/commits").select(F.input_file_name()).distinct().count()
 
 
+def test_cells_within_reach_hold_all_near_points_in_few_copies(spark):
+    rng, km, side = random.Random(3), 10.0, 0.0635
+    points = [(i, rng.uniform(59.8, 70.0), rng.uniform(20.0, 31.0)) for i in range(300)]
+    # The same points moved by just under the reach, in all directions.
+    moved = [(i, lat + 0.999 * km / KM_PER_DEGREE * math.sin(i), lon + 0.99 * km / KM_PER_DEGREE * math.cos(i) / math.cos(math.radians(lat + 0.09)))
+             for i, lat, lon in points]
+    a, b = (spark.createDataFrame(rows, "id int, lat double, lon double") for rows in (points, moved))
+    spread = cells_within(a, cell_row=("lat", 1.001 * km / KM_PER_DEGREE, side), cell_col=("lon", longitude_reach(km), 2 * side))
+    assert spread.join(b.select("id", *cell(side, 2 * side)), on=["id", "cell_row", "cell_col"]).count() == len(points)
+    assert spread.count() < 25 * len(points)
+
+
 def test_confirmations_are_counted_where_records_meet(spark, tmp_path):
     observation_tables(spark, tmp_path)
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
