@@ -63,3 +63,10 @@ def test_confirmations_are_counted_where_records_meet(spark, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert plan.count("Exchange hashpartitioning") == 2
     assert found.count() == 60 and found.where("confirming_users = 3").count() > 0
+
+
+def test_all_waiting_files_make_one_batch(spark, tmp_path):
+    observation_tables(spark, tmp_path)
+    assert len(list((tmp_path / "identifications.parquet").glob("*.parquet"))) > 16
+    assert incremental.stream_prepare_observations(spark, str(tmp_path)).count() == 60
+    assert batches(spark, "prepare_observations", tmp_path) == 1
