@@ -70,3 +70,10 @@ def test_all_waiting_files_make_one_batch(spark, tmp_path):
     assert len(list((tmp_path / "identifications.parquet").glob("*.parquet"))) > 16
     assert incremental.stream_prepare_observations(spark, str(tmp_path)).count() == 60
     assert batches(spark, "prepare_observations", tmp_path) == 1
+
+
+def test_all_waiting_files_are_searched_for_repeats_at_once(spark, tmp_path):
+    observation_tables(spark, tmp_path)
+    assert incremental.stream_distinct_observations(spark, str(tmp_path)).count() == 60
+    # One batch with rows, and one without that lets old digests be forgotten.
+    assert batches(spark, "distinct_observations", tmp_path) <= 2
