@@ -56,10 +56,13 @@ def take_delivery(spark: SparkSession, path: str, delivery: DataFrame, recording
     removed, before = species_rows(delivered.limit(0), "removed"), species_rows(delivered.limit(0), "observations")
     if published_versions(spark, path):
         stored = read_version(spark, path, OBSERVATIONS)
-        # Equal ids are collapsed first, so a result delivered very often is one row of the join.
-        replaced = sized_broadcast(store_table(delivery.select("result_id").distinct(), "delivered_results"))
-        removed = species_rows(stored.join(replaced, on="result_id", how="left_semi"), "removed")
-        rows = stored.join(replaced, on="result_id", how="left_anti").select(*delivered.columns).unionByName(delivered)
+        # Few of the stored results come again. They are found by their ids alone, so the whole rows needn't be
+        # shuffled. Equal ids are collapsed first, so a result delivered very often is one row of the join.
+        replaced = store_table(stored.select("result_id", "finbif_species").join(
+            delivery.select("result_id").distinct(), on="result_id", how="left_semi"), "replaced_observations")
+        removed = species_rows(replaced, "removed")
+        gone = sized_broadcast(replaced.select("result_id").distinct())
+        rows = stored.join(gone, on="result_id", how="left_anti").select(*delivered.columns).unionByName(delivered)
         before = read_version(spark, path, SPECIES).where("observations > 0").select("finbif_species", "observations")
     counts = before.join(added, on="finbif_species", how="full").join(removed, on="finbif_species", how="full")
     counts = counts.na.fill(0).withColumn("observations", F.col("observations") + F.col("added") - F.col("removed"))

@@ -77,3 +77,14 @@ def test_all_waiting_files_are_searched_for_repeats_at_once(spark, tmp_path):
     assert incremental.stream_distinct_observations(spark, str(tmp_path)).count() == 60
     # One batch with rows, and one without that lets old digests be forgotten.
     assert batches(spark, "distinct_observations", tmp_path) <= 2
+
+
+def test_only_results_that_come_again_are_looked_up_in_whole_rows(spark, tmp_path, monkeypatch):
+    recordings, ids, species = observation_tables(spark, tmp_path / "in")
+    path, looked_up, plain = str(tmp_path / "out"), [], exchange.sized_broadcast
+    monkeypatch.setattr(exchange, "sized_broadcast", lambda rows: looked_up.append(as_bag(rows.collect())) or plain(rows))
+    first, second = ids.where("song_start < 31"), ids.where("song_start >= 30")
+    for delivery in (first, second):
+        exchange.take_delivery(spark, path, delivery, recordings, species)
+    assert looked_up == [[("i30",)]]
+    assert [tuple(r)[2:] for r in exchange.observation_versions(spark, path).orderBy("version").collect()] == [(31, 31, 0), (60, 30, 1)]
