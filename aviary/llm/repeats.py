@@ -398,7 +398,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, **options) -> DataFram
         different = numbered(rows)
         compared = different.select(F.col("number").alias("doc_id"), "text")
     ranges = repeated_ranges(compared, length, **options)
-    by_doc = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "last")).alias("ranges"))
+    # Stored, so that the shuffled passages are gone before the texts are shuffled.
+    by_doc = stored(ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "last")).alias("ranges")), "ranges")
     if shared:
         by_doc = by_doc.withColumnRenamed("doc_id", "number").join(different.drop("text"), "number").drop("number")
     joined = rows.join(by_doc, key, "left")

@@ -40,6 +40,21 @@ def batches(spark, job, path):
     return spark.read.text(f"{checkpoint}/commits").select(F.input_file_name()).distinct().count()
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f for f in manager.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+    before = shuffled()
+    assert stored(spark.range(1000).repartition(4, "id"), "numbers").count() == 1000
+    # count() itself shuffles one row for each task; files are removed in the background.
+    for _ in range(50):
+        left = [f for f in shuffled() - before if f.endswith(".data")]
+        if len(left) <= 4:
+            break
+        time.sleep(0.1)
+    spark.range(10).repartition(4, "id").write.format("noop").mode("overwrite").save()
+    assert len(left) <= 4 and shuffled() - before - set(left), "files of other queries stay"
+
+
 def test_cells_within_reach_hold_all_near_points_in_few_copies(spark):
     rng, km, side = random.Random(3), 10.0, 0.0635
     points = [(i, rng.uniform(59.8, 70.0), rng.uniform(20.0, 31.0)) for i in range(300)]
