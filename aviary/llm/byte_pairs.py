@@ -19,6 +19,7 @@ import json
 import re
 import struct
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -186,8 +187,8 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder_of(source: str) -> Encoder:
-    return Encoder(Vocabulary(source))
+def vocabulary_of(source: str) -> Vocabulary:
+    return Vocabulary(source)
 
 
 def batches_of(texts: pa.Array, size: int = PIECE_CHARS):
@@ -211,12 +212,19 @@ def read_vocabulary(path: str) -> str:
 
 
 def encode(source: str):
-    """Column function: text to packed ids, for the vocabulary file text ``source``."""
+    """Column function: text to packed ids, for the vocabulary file text ``source``.
+
+    Ids are handed on in small parts, and the words a task has met go with it:
+    Python workers outlive their tasks, and idle ones would otherwise hold that
+    memory through all later steps of a job.
+    """
 
     @F.arrow_udf(BinaryType())
-    def packed_ids(texts: pa.Array) -> pa.Array:
-        encoder = encoder_of(source)
-        return pa.array([ids for batch in batches_of(texts) for ids in encoder.encode(batch)], pa.binary())
+    def packed_ids(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(vocabulary_of(source))
+        for texts in parts:
+            for batch in batches_of(texts):
+                yield pa.array(encoder.encode(batch), pa.binary())
 
     return packed_ids
 
@@ -226,7 +234,7 @@ def decode(source: str):
 
     @F.arrow_udf(StringType())
     def text_of(packed: pa.Array) -> pa.Array:
-        text = encoder_of(source).vocabulary.text_of
+        text = vocabulary_of(source).text_of
         return pa.array([text(value.as_py() or b"") for value in packed], pa.string())
 
     return text_of

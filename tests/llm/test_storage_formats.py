@@ -1,8 +1,10 @@
 """Token ids, web archives and shards: exact round trips and limits."""
 
+import gc
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,6 +30,14 @@ def test_ids_equal_the_tokenizers_library_and_decode_back(spark):
     assert table.limit(0).select(byte_pairs.encode(source)("text")).count() == 0
 
 
+def test_encoding_holds_few_texts_at_once_and_no_words_afterwards():
+    source = byte_pairs.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], jobs.VOCABULARY_FILE))
+    parts = byte_pairs.encode(source).func(iter([pa.array(["word " * 100_000] * 6)]))
+    assert [len(part) for part in parts] == [2, 2, 2]
+    del parts
+    assert not any(isinstance(thing, byte_pairs.Encoder) for thing in gc.get_objects())
+
+
 def test_archives_give_back_every_page(spark):
     pages = [(i, f"https://example.org/{i}", f"<p>{i % 7}</p>" * (i % 5) + "\r\n\r\n") for i in range(60)]
     pages += [(60, None, None), (61, "x\ny", ""), (62, "", "é" * 70_000), (None, "u", "gone")]
