@@ -94,6 +94,17 @@ def test_all_waiting_files_are_searched_for_repeats_at_once(spark, tmp_path):
     assert batches(spark, "distinct_observations", tmp_path) <= 2
 
 
+def test_distinct_observations_shuffle_the_recordings_once(spark, tmp_path):
+    recordings, identifications, species = observation_tables(spark, tmp_path)
+    for table, name in ((recordings, "recordings"), (identifications, "identifications"), (species, "species_list")):
+        table.write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+    # A second recording of the same name makes one more observation, however often it is repeated.
+    other = recordings.where("rec_id = 'r1'").withColumn("user_anon", F.lit("other"))
+    other.union(other).write.mode("append").parquet(f"{tmp_path}/recordings.parquet")
+    assert incremental.stream_distinct_observations(spark, str(tmp_path)).count() == 61
+    assert batches(spark, "distinct_observations", tmp_path) == 1
+
+
 def test_only_results_that_come_again_are_looked_up_in_whole_rows(spark, tmp_path, monkeypatch):
     recordings, ids, species = observation_tables(spark, tmp_path / "in")
     path, looked_up, plain = str(tmp_path / "out"), [], exchange.sized_broadcast
